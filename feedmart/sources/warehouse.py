@@ -129,9 +129,9 @@ class Warehouse:
         overwrite). Each of ``targets`` that gets no rows is emptied with its
         own leaf write, so an empty result still clears that leaf.
         """
-        # No repartition by (client, period): a hot client-month would land in
-        # one task. Each task writes its own files into the leaves it touches.
-        writer = (df.write.mode("overwrite")
+        # REBALANCE groups rows by leaf so each leaf gets few files, while
+        # adaptive execution still splits a hot client-month across tasks.
+        writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS))
         if area in TEXT_AREAS:
             writer.text(self.area_path(area))
