@@ -1,0 +1 @@
+"""Structured Streaming jobs over feed lines as they arrive."""
