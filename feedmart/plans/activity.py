@@ -16,11 +16,10 @@ from feedmart.plans.base import (current_staged, current_validated, months_betwe
                                  previous_period, tables)
 from feedmart.plans.sql_base import STAGED_CURRENT_WITH, SNAPSHOT_CTE
 
-ZERO = F.lit(0.0)
 
 
 def _payment_total(col: str = "payment_sum") -> F.Column:
-    return F.coalesce(F.sum(col), ZERO)
+    return F.coalesce(F.sum(col), F.lit(0.0))
 
 
 def _active(staged: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def monthly_client_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.when(ok, F.col("cust_id"))).alias("active_customers"),
         F.coalesce(F.sum(F.when(ok, F.col("orders_cnt").cast("bigint"))),
                    F.lit(0).cast("bigint")).alias("orders_total"),
-        F.coalesce(F.sum(F.when(ok, F.col("payment_sum"))), ZERO).alias("payment_total"),
+        F.coalesce(F.sum(F.when(ok, F.col("payment_sum"))), F.lit(0.0)).alias("payment_total"),
         F.count_if(ok & F.col("payment_sum").isNull()).alias("null_payments"))
 
 
@@ -276,7 +275,7 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     running = (per_month
                .withColumn("frequency", F.row_number().over(w))
                .withColumn("monetary", F.coalesce(F.sum("spend").over(
-                   w.rowsBetween(Window.unboundedPreceding, 0)), ZERO))
+                   w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)))
                .withColumn("next_active", F.lead("period").over(w))
                .withColumnRenamed("period", "active_period"))
     periods = bounded_broadcast(_client_periods(staged))
@@ -326,3 +325,50 @@ def approx_payment_quantiles(spark: SparkSession, folder: str,
             .groupBy("client_code").agg(q.alias("_q"))
             .select("client_code", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def customer_timeline(spark: SparkSession, folder: str, client: str | None = None,
+                      key: str | None = None) -> DataFrame:
+    """One customer's month-by-month history for support: staged lines, orders
+    and payments per month, and whether the stored dimension holds the key
+    under that month. Defaults: the largest client and its key with the most
+    staged lines."""
+    from feedmart.plans.base import default_client_period
+    from feedmart.sources.dimension import parse_stored_customers
+    t = tables(spark, folder)
+    staged = current_staged(t)
+    if client is None:
+        client, _ = default_client_period(t)
+    if key is None:
+        row = (staged.where(F.col("client_code") == client).groupBy("cust_id")
+               .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "cust_id").first())
+        key = "" if row is None else row["cust_id"]
+    mine = staged.where((F.col("client_code") == client) & (F.col("cust_id") == key))
+    activity = mine.groupBy("period").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("orders_cnt").cast("bigint")).alias("orders_total"),
+        _payment_total().alias("payment_total"))
+    stored = (parse_stored_customers(t.increments)
+              .where((F.col("client_code") == client) & (F.col("cust_id") == key))
+              .select("period").distinct().withColumn("stored", F.lit(True)))
+    zero = F.lit(0).cast("bigint")
+    return (activity.join(stored, "period", "full")
+            .select("period", F.coalesce("lines", zero).alias("lines"),
+                    F.coalesce("orders_total", zero).alias("orders_total"),
+                    F.coalesce("payment_total", F.lit(0.0)).alias("payment_total"),
+                    F.coalesce("stored", F.lit(False)).alias("stored")))
+
+
+CUSTOMER_TIMELINE_SQL = STAGED_CURRENT_WITH + "," + SNAPSHOT_CTE + """,
+pc AS (SELECT client_code FROM current_content GROUP BY client_code
+       ORDER BY count(*) DESC, client_code LIMIT 1),
+pk AS (SELECT s.client_code, s.cust_id FROM staged s JOIN pc USING (client_code)
+       GROUP BY 1, 2 ORDER BY count(*) DESC, s.cust_id LIMIT 1),
+act AS (SELECT s.period, count(*)::BIGINT AS lines, sum(s.orders_cnt)::BIGINT AS orders_total,
+          coalesce(sum(s.payment_sum), 0.0)::DOUBLE AS payment_total
+        FROM staged s JOIN pk USING (client_code, cust_id) GROUP BY 1),
+st AS (SELECT DISTINCT h.period FROM snapshot h JOIN pk USING (client_code, cust_id))
+SELECT coalesce(act.period, st.period) AS period, coalesce(lines, 0)::BIGINT AS lines,
+  coalesce(orders_total, 0)::BIGINT AS orders_total,
+  coalesce(payment_total, 0.0)::DOUBLE AS payment_total, st.period IS NOT NULL AS stored
+FROM act FULL JOIN st ON st.period = act.period"""

@@ -218,10 +218,18 @@ def compact_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored customer key: first stored period, number of stored
     rows, and the date and region of one row of that first period."""
     dim = plan_backfill(tables(spark, folder)).dimension
-    first = F.min_by(F.struct("reg_date", "region_id"), "period")
+    # The smallest row of the first period, so reruns give the same answer.
+    first = F.min_by(F.struct("reg_date", "region_id"), F.struct("period", "reg_date", "region_id"))
     return (dim.groupBy("client_code", "cust_id")
             .agg(F.min("period").alias("first_period"), F.count(F.lit(1)).alias("stored_rows"),
                  first.alias("_first"))
             .select("client_code", "cust_id", "first_period", "stored_rows",
                     F.col("_first.reg_date").alias("reg_date"),
                     F.col("_first.region_id").alias("region_id")))
+
+
+COMPACT_DIMENSION_SQL = BACKFILL_WITH + """
+SELECT client_code, cust_id, min(period) AS first_period, count(*)::BIGINT AS stored_rows,
+  arg_min(reg_date, (period, reg_date, region_id)) AS reg_date,
+  arg_min(region_id, (period, reg_date, region_id)) AS region_id
+FROM dim GROUP BY 1, 2"""
