@@ -31,9 +31,11 @@ def ranked_versions(files: DataFrame) -> DataFrame:
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """The current version of every file name."""
-    return ranked_versions(files).where("is_current").drop("version_no", "prev_file_id",
-                                                            "is_current")
+    """The current version of every file name: one partial aggregate per name
+    (the latest by received_at, then file_id), no sort of the versions."""
+    latest = (files.groupBy("file_name")
+              .agg(F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id")))
+    return files.join(latest, ["file_name", "file_id"], "left_semi")
 
 
 def first_files(files: DataFrame) -> DataFrame:

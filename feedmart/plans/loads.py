@@ -91,6 +91,17 @@ class LoadTargets:
     def frame(self, spark: SparkSession) -> DataFrame:
         return F.broadcast(spark.createDataFrame(list(self.pairs), "client_code string, period string"))
 
+    def history(self, stored: DataFrame) -> DataFrame:
+        """Stored rows of the target clients under every period except the
+        one being loaded. The condition is a literal predicate on the
+        partition columns, so the target leaves are pruned from the scan and
+        never read while they are being replaced."""
+        keep = None
+        for c, p in self.pairs:
+            cond = (F.col("client_code") == c) & (F.col("period") != p)
+            keep = cond if keep is None else keep | cond
+        return stored.where(keep)
+
     def restrict(self, df: DataFrame, spark: SparkSession) -> DataFrame:
         """Rows of ``df`` belonging to the targets; the client and period
         filters reach the Parquet scan."""
@@ -136,11 +147,7 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
         _write(wh, rejected, "bad_data", targets)
 
         staged = stage(validated, t.regions, t.outlets)
-        scope = targets.frame(spark).withColumnRenamed("period", "load_period")
-        history = (wh.read("dim").where(F.col("client_code").isin([c for c, _ in targets.pairs]))
-                   .join(scope, "client_code")
-                   .where(F.col("period") != F.col("load_period"))
-                   .select("client_code", *DIMENSION_COLUMNS))
+        history = targets.history(wh.read("dim")).select("client_code", *DIMENSION_COLUMNS)
         delta = new_customers(project_customers(staged, ["client_code", "period"]), history,
                               ["client_code"])
         if len(targets.pairs) > 1:

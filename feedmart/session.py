@@ -25,6 +25,9 @@ def build_session(app_name: str = "feedmart", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Small outputs keep several writer tasks: one task would write
+               # every (client, period) leaf in turn.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:

@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's parallelism when its scan arrives in
+    fewer splits (one large file with a single row group is read by a single
+    task). Inputs that already come in enough splits are left unshuffled."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """Raw feed lines, delivered file versions, the client registry, lookups and
@@ -30,6 +40,6 @@ class FeedTables:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeedTables":
         t = {name: read_table(spark, folder, name) for name in FEED_TABLES}
-        return cls(lines=t["feed_lines"], files=t["feed_files"], clients=t["feed_clients"],
+        return cls(lines=spread(t["feed_lines"]), files=t["feed_files"], clients=t["feed_clients"],
                    regions=t["region_lov"], outlets=t["outlet_regions"],
                    increments=t["customer_increments"])
