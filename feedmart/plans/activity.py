@@ -72,7 +72,8 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     counts = (active.join(cohorts, ["client_code", "cust_id"])
               .groupBy("client_code", "cohort_period", "period")
               .agg(F.count(F.lit(1)).alias("active")))
-    grid = (sizes.join(bounded_broadcast(_client_periods(staged)), "client_code")
+    grid = (sizes.join(bounded_broadcast(active.select("client_code", "period").distinct()),
+                       "client_code")
             .where(F.col("period") >= F.col("cohort_period")))
     return (grid.join(counts, ["client_code", "cohort_period", "period"], "left")
             .select("client_code", "cohort_period", "period", "cohort_size",
@@ -100,7 +101,7 @@ def churned_customers(spark: SparkSession, folder: str) -> DataFrame:
     client has staged rows in both months."""
     staged = current_staged(tables(spark, folder))
     active = _active(staged)
-    periods = bounded_broadcast(_client_periods(staged))
+    periods = bounded_broadcast(active.select("client_code", "period").distinct())
     carried = active.select("client_code",
                             F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))),
                                                        1), "yyyy-MM").alias("period"),
@@ -278,7 +279,7 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
                    w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)))
                .withColumn("next_active", F.lead("period").over(w))
                .withColumnRenamed("period", "active_period"))
-    periods = bounded_broadcast(_client_periods(staged))
+    periods = bounded_broadcast(per_month.select("client_code", "period").distinct())
     return (running.join(periods, "client_code")
             .where((F.col("period") >= F.col("active_period"))
                    & (F.col("next_active").isNull() | (F.col("period") < F.col("next_active"))))

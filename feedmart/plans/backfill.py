@@ -23,7 +23,7 @@ from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUM
                                      staging_statistics)
 from feedmart.plans.base import tables
 from feedmart.plans.sql_base import CURRENT_CTE, SNAPSHOT_CTE, gate_cte, stage_cte
-from feedmart.session import new_run_dir
+from feedmart.session import new_run_dir, shared_root
 from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.tables import FeedTables
 from feedmart.sources.warehouse import Warehouse
@@ -68,7 +68,11 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     content = current_content(t.lines, t.files) if content is None else content
     content = content.join(bounded_broadcast(registered), "client_code", "left_semi")
     validated = validate(content, t.clients)
-    staged = stage(validated, t.regions, t.outlets)
+    # The staged rows feed the first-month search, the increments and every
+    # mart: materialise them once (reliable checkpoint in the shared folder)
+    # instead of scanning and gating the lines once per use.
+    shared_root(t.lines.sparkSession)
+    staged = stage(validated, t.regions, t.outlets).checkpoint()
     snapshot = parse_stored_customers(t.increments)
     firsts = staged.groupBy("client_code", "cust_id").agg(F.min("period").alias("first_period"))
     new_keys = firsts.join(snapshot.select("client_code", "cust_id"), ["client_code", "cust_id"],
