@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions import trim_blanks
-from feedmart.operators.delivery import content_of, current_content, ranked_versions
-from feedmart.operators.feeds import STAGED_COLUMNS, apply_rule, stage_columns, validate
+from feedmart.operators.delivery import content_of, current_content
+from feedmart.operators.feeds import apply_rule, stage_columns, validate
 from feedmart.plans.base import current_staged, current_validated, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, trim_sql
 
@@ -133,5 +133,3 @@ SELECT ff.file_id, ff.file_name, ff.client_code, ff.period,
   count(*) FILTER (WHERE {trim_sql('v.line')} = '')::BIGINT AS blank_lines
 FROM feed_files ff LEFT JOIN validated v ON v.file_id = ff.file_id
 GROUP BY ff.file_id, ff.file_name, ff.client_code, ff.period"""
-
-__all__ = ["STAGED_COLUMNS", "ranked_versions"]

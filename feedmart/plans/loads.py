@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from feedmart.functions import customer_line, fact_line, mart_line
 from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import stage, validate
-from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      new_customers, project_customers, project_facts,
                                      staging_statistics)
@@ -323,5 +322,3 @@ SELECT d.client_code, d.cust_id, coalesce(c.orders_cnt, 0)::INTEGER AS orders_cn
     AS days_old,
   d.region_id
 FROM dim d LEFT JOIN cur c ON c.client_code = d.client_code AND c.cust_id = d.cust_id"""
-
-__all__ = ["bounded_broadcast"]

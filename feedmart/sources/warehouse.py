@@ -15,7 +15,6 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart.sources.dimension import CUSTOMER_SCHEMA
@@ -149,10 +148,3 @@ class Warehouse:
         self.write_partitions(
             stored.select("cust_id", "reg_date", "region_id", *PARTITION_COLUMNS), "dim")
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def as_partition_literals(client: str, period: str) -> list:
-    return [F.lit(client).alias("client_code"), F.lit(period).alias("period")]

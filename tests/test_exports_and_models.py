@@ -1,40 +1,41 @@
 """Text exports read back to the stored rows; models beat chance on held-out months."""
 
-import datetime as dt
 from collections import Counter
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from feedmart.plans import loads, models
+from feedmart.plans.base import default_client_period
 from feedmart.sources.tables import FeedTables
+from feedmart.sources.warehouse import Warehouse
 
 
 def test_export_round_trip(spark, sf0001, tmp_path):
     root = str(tmp_path / "wh")
     out = loads.export_recommender_files(spark, sf0001, warehouse=root)
     lines = Counter((r.kind, r.line) for r in out.collect())
-    from feedmart.sources.warehouse import Warehouse
+    client, period = default_client_period(FeedTables.load(spark, sf0001))
     wh = Warehouse(spark, root)
-    mart = wh.read("mart").collect()
-    fact = wh.read("fact").collect()
-    dim = wh.read("dim").join(wh.read("dim").select("period").distinct()
-                              .orderBy(F.col("period").desc()).limit(1), "period").collect()
-    assert sum(n for (k, _), n in lines.items() if k == "mart") == len(mart)
-    assert sum(n for (k, _), n in lines.items() if k == "fact") == len(fact)
+
+    def stored(area):
+        return wh.read(area, client).where(F.col("period") == period).collect()
+
+    def count(kind):
+        return sum(n for (k, _), n in lines.items() if k == kind)
+
+    mart, fact, dim = stored("mart"), stored("fact"), stored("dim")
+    assert (count("mart"), count("fact"), count("dim")) == (len(mart), len(fact), len(dim))
     for r in mart:
-        parts = ["null" if x is None else str(x) for x in
-                 (r.cust_id, r.orders_cnt, r.payment_sum, r.days_old, r.region_id)]
-        assert lines[("mart", ",".join(parts))] > 0
-    for line, n in lines.items():
-        if line[0] == "fact":
-            payment = line[1].rsplit(",", 1)[1]
+        fields = ["null" if x is None else str(x) for x in
+                  (r.cust_id, r.orders_cnt, r.payment_sum, r.days_old, r.region_id)]
+        assert lines[("mart", ",".join(fields))] > 0
+    for r in dim:
+        assert lines[("dim", f"{r.cust_id},{r.reg_date.isoformat()},{r.region_id}")] > 0
+    for (kind, line) in lines:
+        if kind == "fact":
+            payment = line.rsplit(",", 1)[1]
             assert "." in payment and len(payment.split(".")[1]) == 2
-        if line[0] == "dim":
-            _, date, _ = line[1].rsplit(",", 2)
-            dt.date.fromisoformat(date)
-    assert sum(n for (k, _), n in lines.items() if k == "dim") == len(
-        [r for r in wh.read("dim").collect() if r.period == max(x.period for x in dim)]) if dim else True
 
 
 def test_activity_model_beats_chance_on_a_held_out_month(spark, sf0001):

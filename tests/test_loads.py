@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from feedmart.plans.loads import LoadTargets, load, stored
+from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.warehouse import Warehouse
 from tests.feeds import FeedBuilder
 
@@ -77,12 +78,10 @@ def test_several_clients_at_once_equal_one_by_one(spark, tmp_path):
     fb.deliver("y", "2016-06", [_line("A")])
     t = fb.tables()
     together = Warehouse(spark, str(tmp_path / "a"))
-    together.seed_dimension(__import__("feedmart.sources.dimension", fromlist=["x"])
-                            .parse_stored_customers(t.increments))
+    together.seed_dimension(parse_stored_customers(t.increments))
     load(spark, t, together, LoadTargets((("x", "2016-06"), ("y", "2016-06"))))
     apart = Warehouse(spark, str(tmp_path / "b"))
-    apart.seed_dimension(__import__("feedmart.sources.dimension", fromlist=["x"])
-                         .parse_stored_customers(t.increments))
+    apart.seed_dimension(parse_stored_customers(t.increments))
     for c in ("x", "y"):
         load(spark, t, apart, LoadTargets(((c, "2016-06"),)))
     for area in ("bad_data", "dim", "fact", "mart", "stats"):
@@ -103,7 +102,6 @@ def test_bad_arguments_stop_before_io(spark, wh):
 
 
 def test_unparseable_stored_line_stops_the_load(spark, wh):
-    from feedmart.sources.dimension import parse_stored_customers
     fb = FeedBuilder(spark, clients=(("x", "branch"),), increments=[("x", "2013-01", "KA,notadate,1")])
     with pytest.raises(Exception):
         parse_stored_customers(fb.tables().increments).select("cust_id").collect()

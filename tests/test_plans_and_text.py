@@ -3,7 +3,6 @@
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import stage, validate
