@@ -205,9 +205,12 @@ def monthly_kpi_stream(spark: SparkSession, source: StreamSource, lookups: Looku
                   .select(*KPI_KEYS, "file_id", "line_no", "accepted", "cust_id", "orders_cnt",
                           "payment_sum")
                   .withColumn(BATCH, F.lit(batch_id)))
-        for df, path in ((seen, versions), (judged, log)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("client_code", "period", BATCH).parquet(path))
+        # File versions are small metadata: one folder per batch. Staged lines
+        # are partitioned by month too, so a recompute reads only the months
+        # a batch touched.
+        _write_batch(seen.drop(BATCH), versions, batch_id)
+        (judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("client_code", "period", BATCH).parquet(log))
         touched = [(r[0], r[1]) for r in seen.select(*KPI_KEYS).distinct().collect()]
         if not touched:
             return
