@@ -12,7 +12,7 @@ from feedmart.operators.delivery import current_files, data_lines, ranked_versio
 from feedmart.operators.feeds import FORMATS
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.plans.base import tables
-from feedmart.plans.sql_base import VERSIONS_CTE, trim_sql
+from feedmart.plans.sql_base import CURRENT_CTE, VERSIONS_CTE, gate_cte, trim_sql
 
 
 def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,17 +22,7 @@ def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     latest period of any delivered file when it is still sending. Header-only
     versions count as delivered.
     """
-    t = tables(spark, folder)
-    latest = t.files.agg(F.max("period").alias("latest"))
-    months = (t.clients.crossJoin(latest)  # one-row side: the latest period overall
-              .select("client_code",
-                      F.explode(F.sequence(F.to_date(F.concat("first_period", F.lit("-01"))),
-                                           F.to_date(F.concat(F.coalesce("last_period", "latest"),
-                                                              F.lit("-01"))),
-                                           F.expr("INTERVAL 1 MONTH"))).alias("month"))
-              .select("client_code", F.date_format("month", "yyyy-MM").alias("period")))
-    delivered = t.files.select("client_code", "period").distinct()
-    return months.join(delivered, ["client_code", "period"], "left_anti")
+    return missing_deliveries_frame(tables(spark, folder))
 
 
 MISSING_DELIVERIES_SQL = """
@@ -171,3 +161,89 @@ def qa_sample_per_file(spark: SparkSession, folder: str, per_file: int = 20,
             .withColumn("_pick", F.row_number().over(w))
             .where(F.col("_pick") <= per_file)
             .select("file_id", "line_no", "line"))
+
+
+def client_delivery_scorecard(spark: SparkSession, folder: str, late_days: int = 15) -> DataFrame:
+    """Per client and calendar quarter: months expected, delivered, delivered
+    late (first version more than ``late_days`` days after the month ended)
+    and corrected (some file name delivered again), with the current data
+    lines, rejected lines and reject rate. For account reviews with each
+    client."""
+    from feedmart.operators.feeds import validate
+    from feedmart.operators.delivery import current_content
+    t = tables(spark, folder)
+    expected = missing_deliveries_frame(t, all_months=True)
+    versions = ranked_versions(t.files)
+    month_end = F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 1)
+    late_by = F.unix_seconds("received_at") - F.unix_date(month_end).cast("bigint") * 86400
+    per_month = versions.groupBy("client_code", "period").agg(
+        F.min(late_by).alias("first_late_s"),
+        F.max(F.col("version_no")).alias("max_version"))
+    gated = validate(current_content(t.lines, t.files), t.clients).groupBy("client_code", "period") \
+        .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("accepted")).alias("rejected"))
+    quarter = F.concat(F.substring("period", 1, 4), F.lit("-Q"),
+                       ((F.substring("period", 6, 2).cast("int") + 2) / 3).cast("int").cast("string"))
+    zero = F.lit(0).cast("bigint")
+    return (expected.join(per_month, ["client_code", "period"], "left")
+            .join(gated, ["client_code", "period"], "left")
+            .groupBy("client_code", quarter.alias("quarter")).agg(
+                F.count(F.lit(1)).alias("expected_months"),
+                F.count_if(F.col("max_version").isNotNull()).alias("delivered_months"),
+                F.count_if(F.floor(F.col("first_late_s") / 86400) > late_days).alias("late_months"),
+                F.count_if(F.col("max_version") > 1).alias("corrected_months"),
+                F.coalesce(F.sum("data_lines"), zero).alias("data_lines"),
+                F.coalesce(F.sum("rejected"), zero).alias("rejected_lines"))
+            .withColumn("reject_rate", F.when(F.col("data_lines") > 0,
+                                              F.col("rejected_lines") / F.col("data_lines"))))
+
+
+def missing_deliveries_frame(t, all_months: bool = False) -> DataFrame:
+    """Each client's months from its first to its last period (or the latest
+    delivered period overall); with ``all_months`` False, only those without
+    any file version."""
+    latest = t.files.agg(F.max("period").alias("latest"))
+    months = (t.clients.crossJoin(latest)  # one-row side: the latest period overall
+              .select("client_code",
+                      F.explode(F.sequence(F.to_date(F.concat("first_period", F.lit("-01"))),
+                                           F.to_date(F.concat(F.coalesce("last_period", "latest"),
+                                                              F.lit("-01"))),
+                                           F.expr("INTERVAL 1 MONTH"))).alias("month"))
+              .select("client_code", F.date_format("month", "yyyy-MM").alias("period")))
+    if all_months:
+        return months
+    delivered = t.files.select("client_code", "period").distinct()
+    return months.join(delivered, ["client_code", "period"], "left_anti")
+
+
+CLIENT_DELIVERY_SCORECARD_SQL = "WITH " + CURRENT_CTE + gate_cte("current_content") + """,
+bounds AS (
+  SELECT c.client_code, c.first_period,
+         coalesce(c.last_period, (SELECT max(period) FROM feed_files)) AS last_p
+  FROM feed_clients c),
+months AS (
+  SELECT client_code, strftime(m, '%Y-%m') AS period
+  FROM bounds, LATERAL (SELECT unnest(generate_series(CAST(first_period || '-01' AS DATE),
+                                  CAST(last_p || '-01' AS DATE), INTERVAL 1 MONTH)) AS m)),
+pm AS (
+  SELECT client_code, period,
+    min(epoch(received_at) - epoch(CAST(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH
+        AS TIMESTAMP))) AS first_late_s,
+    max(vn) AS max_version
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at, file_id) AS vn
+        FROM feed_files) GROUP BY 1, 2),
+g AS (SELECT client_code, period, count(*) AS data_lines,
+        count(*) FILTER (WHERE NOT accepted) AS rejected FROM validated GROUP BY 1, 2),
+j AS (
+  SELECT m.client_code,
+    substr(m.period, 1, 4) || '-Q' || CAST((CAST(substr(m.period, 6, 2) AS INTEGER) + 2) // 3 AS VARCHAR)
+      AS quarter,
+    pm.first_late_s, pm.max_version, g.data_lines, g.rejected
+  FROM months m LEFT JOIN pm USING (client_code, period) LEFT JOIN g USING (client_code, period))
+SELECT client_code, quarter, count(*)::BIGINT AS expected_months,
+  count(*) FILTER (WHERE max_version IS NOT NULL)::BIGINT AS delivered_months,
+  count(*) FILTER (WHERE floor(first_late_s / 86400) > 15)::BIGINT AS late_months,
+  count(*) FILTER (WHERE max_version > 1)::BIGINT AS corrected_months,
+  coalesce(sum(data_lines), 0)::BIGINT AS data_lines,
+  coalesce(sum(rejected), 0)::BIGINT AS rejected_lines,
+  CASE WHEN coalesce(sum(data_lines), 0) > 0 THEN sum(rejected) / sum(data_lines) END AS reject_rate
+FROM j GROUP BY 1, 2"""

@@ -20,6 +20,7 @@ CHECKS = [
     (deliveries.delivery_diff, deliveries.DELIVERY_DIFF_SQL),
     (deliveries.exact_duplicate_lines, deliveries.EXACT_DUPLICATE_LINES_SQL),
     (deliveries.repeated_header_lines, deliveries.REPEATED_HEADER_LINES_SQL),
+    (deliveries.client_delivery_scorecard, deliveries.CLIENT_DELIVERY_SCORECARD_SQL),
     (activity.monthly_client_kpis, activity.MONTHLY_CLIENT_KPIS_SQL),
     (activity.cohort_retention, activity.COHORT_RETENTION_SQL),
     (activity.churned_customers, activity.CHURNED_CUSTOMERS_SQL),
