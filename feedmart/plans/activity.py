@@ -63,15 +63,20 @@ GROUP BY v.client_code, v.period"""
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the customers first active in a month (the cohort), how many are
-    active in each later month in which the client has staged rows."""
+    active in each later month in which the client has staged rows.
+
+    The cohort of each key comes from a window over the key's active months
+    (one row per key and month, so a hot key holds at most one row per
+    month); cohort sizes are the counts in the cohort's own month.
+    """
     staged = current_staged(tables(spark, folder))
     active = _active(staged)
-    cohorts = active.groupBy("client_code", "cust_id").agg(F.min("period").alias("cohort_period"))
-    sizes = cohorts.groupBy("client_code", "cohort_period").agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.join(cohorts, ["client_code", "cust_id"])
-              .groupBy("client_code", "cohort_period", "period")
-              .agg(F.count(F.lit(1)).alias("active")))
+    tagged = active.withColumn("cohort_period", F.min("period").over(
+        Window.partitionBy("client_code", "cust_id")))
+    counts = tagged.groupBy("client_code", "cohort_period", "period").agg(
+        F.count(F.lit(1)).alias("active"))
+    sizes = (counts.where(F.col("period") == F.col("cohort_period"))
+             .select("client_code", "cohort_period", F.col("active").alias("cohort_size")))
     grid = (sizes.join(bounded_broadcast(active.select("client_code", "period").distinct()),
                        "client_code")
             .where(F.col("period") >= F.col("cohort_period")))
