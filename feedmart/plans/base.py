@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,12 @@ def current_staged(t: FeedTables, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def check_period(period: str) -> str:
-    import re
     if not isinstance(period, str) or not re.fullmatch(PERIOD_PATTERN, period):
         raise ValueError(f"period must be YYYY-MM with a month 01-12, got {period!r}")
     return period
 
 
 def check_client_code(client: str) -> str:
-    import re
     if not isinstance(client, str) or not re.fullmatch(r"[A-Za-z0-9_-]+", client):
         raise ValueError(f"client code must be letters, digits, '_' or '-', got {client!r}")
     return client
