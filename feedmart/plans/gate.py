@@ -10,6 +10,8 @@ from feedmart.operators.delivery import content_of, current_content
 from feedmart.operators.feeds import apply_rule, stage_columns, validate
 from feedmart.plans.base import current_staged, current_validated, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, trim_sql
+from feedmart.session import new_run_dir
+from feedmart.sources.warehouse import Warehouse
 
 
 def select_current_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +51,25 @@ SELECT client_code, period, file_id, line_no, cust_id, region_id, reg_date, orde
        payment_sum FROM staged"""
 
 
-def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected current lines, verbatim (carriage returns kept), with the rule."""
+def quarantine_lines(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine every rejected current line and return the stored rows.
+
+    Each client-month's rejects are stored verbatim as text lines (carriage
+    returns kept) under ``bad_data_text`` and, with file, line number and
+    first failed rule, under ``bad_data``. Every client-month with current
+    content gets its leaves replaced, so a rerun with no rejects clears them.
+    """
     t = tables(spark, folder)
-    return (current_validated(t).where(~F.col("accepted"))
-            .select("client_code", "period", "file_id", "line_no", "line", "failed_rule"))
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
+    validated = current_validated(t)
+    months = [(r[0], r[1]) for r in validated.select("client_code", "period").distinct().collect()]
+    rejected = validated.where(~F.col("accepted")).select(
+        "client_code", "period", "file_id", "line_no", "line", "failed_rule")
+    wh.write_partitions(rejected.select("client_code", "period", F.col("line").alias("value")),
+                        "bad_data_text", months)
+    wh.write_partitions(rejected, "bad_data", months)
+    return wh.read("bad_data").select("client_code", "period", "file_id", "line_no", "line",
+                                      "failed_rule")
 
 
 QUARANTINE_REJECTS_SQL = "WITH " + CURRENT_CTE + gate_cte("current_content") + """

@@ -12,6 +12,8 @@ from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import staging_statistics
 from feedmart.plans.base import current_staged, current_validated, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, int_sql, trim_sql
+from feedmart.session import new_run_dir
+from feedmart.sources.warehouse import Warehouse
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +179,14 @@ FROM e WHERE CAST(timezone('UTC', to_timestamp(epoch)) AS DATE)
           <> CAST(timezone('Europe/Moscow', to_timestamp(epoch)) AS DATE)"""
 
 
-def staging_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality statistics of each client-month's staged rows."""
-    return staging_statistics(current_staged(tables(spark, folder)))
+def staging_stats(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Quality statistics of each client-month's staged rows, stored under the
+    statistics area per client and period (each leaf replaced on rerun)."""
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
+    wh.write_partitions(staging_statistics(current_staged(tables(spark, folder))), "stats")
+    stats = wh.read("stats")
+    return stats.select("client_code", "period", *[c for c in stats.columns
+                                                   if c not in ("client_code", "period")])
 
 
 STAGING_STATS_SQL = STAGED_CURRENT_WITH + """

@@ -125,8 +125,9 @@ class Warehouse:
         """Replace every (client, period) leaf present in ``df``, in one job.
 
         Only leaves that receive rows are replaced (dynamic partition
-        overwrite). Each of ``targets`` that gets no rows is emptied with its
-        own leaf write, so an empty result still clears that leaf.
+        overwrite). Each of ``targets`` that gets no rows but already has a
+        leaf is emptied with its own leaf write, so an empty result still
+        clears what an earlier run stored.
         """
         # REBALANCE groups rows by leaf so each leaf gets few files, while
         # adaptive execution still splits a hot client-month across tasks.
@@ -137,11 +138,25 @@ class Warehouse:
         else:
             writer.parquet(self.area_path(area))
         if targets:
-            wanted = set(targets)
-            present = {(r[0], r[1]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
-            empty = df.limit(0)
-            for client, period in sorted(wanted - present):
-                self.write_leaf(empty, area, client, period)
+            stale = set(targets) & self.existing_leaves(area)
+            if stale:
+                present = {(r[0], r[1]) for r in
+                           df.select(*PARTITION_COLUMNS).distinct().collect()}
+                empty = df.limit(0)
+                for client, period in sorted(stale - present):
+                    self.write_leaf(empty, area, client, period)
+
+    def existing_leaves(self, area: str) -> set[tuple[str, str]]:
+        """(client, period) leaves present in an area, from one listing."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.area_path(area)}/client_code=*/period=*")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        leaves = set()
+        for status in found:
+            path = status.getPath()
+            leaves.add((path.getParent().getName().split("=", 1)[1], path.getName().split("=", 1)[1]))
+        return leaves
 
     def seed_dimension(self, stored: DataFrame) -> None:
         """Store parsed dimension rows under their own client and period."""
