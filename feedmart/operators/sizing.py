@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables (regions, outlet codes, clients, file versions, client-months)
-# are broadcast up to this many rows; beyond it the join shuffles instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# are broadcast up to this many rows (tens of MB for narrow metadata rows);
+# beyond it the join shuffles instead.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
