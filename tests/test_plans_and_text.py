@@ -60,3 +60,16 @@ def test_text_files_keep_every_line_and_number_it(spark, tmp_path):
     assert by_file["a.csv"] == {1: "branch,client_id\r", 2: "AA,1,x\r", 3: "\r", 4: "\"q,1\",2\r"}
     assert len(by_file["b.csv"]) == 5001 and by_file["b.csv"][1] == "h"
     assert all(by_file["b.csv"][i + 2] == f"L{i},{i}" for i in range(5000))
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from feedmart.operators.sizing import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 10), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 4), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
