@@ -105,3 +105,17 @@ def test_unparseable_stored_line_stops_the_load(spark, wh):
     fb = FeedBuilder(spark, clients=(("x", "branch"),), increments=[("x", "2013-01", "KA,notadate,1")])
     with pytest.raises(Exception):
         parse_stored_customers(fb.tables().increments).select("cust_id").collect()
+
+
+def test_rerun_after_a_failed_first_load(spark, wh):
+    import os
+    fb = FeedBuilder(spark, clients=(("z", "branch"),))
+    fb.deliver("z", "2016-06", [_line("A")])
+    # What a first load that died mid-write leaves behind: a made-up attempt file.
+    attempt = os.path.join(wh.leaf_path("dim", "z", "2016-06"), "_temporary", "0")
+    os.makedirs(attempt)
+    with open(os.path.join(attempt, "part-00000.parquet"), "wb") as f:
+        f.write(b"PAR1 truncated")
+    load(spark, fb.tables(), wh, LoadTargets((("z", "2016-06"),)))
+    assert _dim(wh, "z", spark) == Counter({("2016-06", "KA", 30): 1})
+    assert _mart_keys(wh, spark, "z", "2016-06") == Counter({"KA": 1})
