@@ -125,6 +125,16 @@ def validate(lines: DataFrame, clients: DataFrame) -> DataFrame:
     return df.withColumn("failed_rule", failed).withColumn("accepted", F.col("failed_rule").isNull())
 
 
+def region_table(spark, names: Sequence[str]) -> DataFrame:
+    """A region list of values from names in their fixed order: each id is the
+    name's 1-based position, so names are only ever appended and stored ids
+    never change. Unknown names map to 0 at lookup time."""
+    if len(set(names)) != len(names):
+        raise ValueError("region names must be unique")
+    return spark.createDataFrame(list(enumerate(names, start=1)),
+                                 "region_id int, region_name string")
+
+
 def region_keys(regions: DataFrame, outlets: DataFrame) -> DataFrame:
     """(feed_format, region_key, region_id): how each format's region field maps
     to a list-of-values id. Branch feeds name the region; outlet feeds give an

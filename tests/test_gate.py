@@ -103,3 +103,13 @@ def test_staging(spark):
     for line, key, region, payment in BRANCH_EDGES:
         row = staged[where[line]]
         assert (row.cust_id, row.region_id, row.payment_sum) == (key, region, payment), line
+
+
+def test_region_list_numbers_names_from_one(spark):
+    from feedmart.operators.feeds import region_keys, region_table
+    regions = region_table(spark, ["Алтайский край", "Амурская область", "Москва"])
+    assert [tuple(r) for r in regions.orderBy("region_id").collect()] == [
+        (1, "Алтайский край"), (2, "Амурская область"), (3, "Москва")]
+    outlets = spark.createDataFrame([("1", "Москва")], "outlet_code string, region_name string")
+    keys = {(r.feed_format, r.region_key): r.region_id for r in region_keys(regions, outlets).collect()}
+    assert keys[("outlet", "1")] == 3 and keys[("branch", "Амурская область")] == 2
