@@ -63,13 +63,19 @@ class Lookups:
                    read_table(spark, folder, "feed_files") if with_files else None)
 
 
-def _run(spark: SparkSession, source: StreamSource, schema, handle, checkpoint: str) -> None:
-    query = (source.read(spark, schema).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+def _run(spark: SparkSession, source: StreamSource, schema, handle, checkpoint: str,
+         every: str | None = None):
+    """Start the stream. By default it processes everything available and
+    stops; with ``every`` (such as ``"5 minutes"``) it keeps running on that
+    schedule and the running query is returned."""
+    writer = (source.read(spark, schema).writeStream
+              .foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -91,7 +97,7 @@ INGEST_COLUMNS = ["file_id", "line_no", "client_code", "period", "cust_id", "reg
 
 
 def ingest_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, schema,
-                  output: str) -> None:
+                  output: str, every: str | None = None):
     """Gate and stage every arriving data line (every file version counts);
     accepted rows go to ``output/staged``, rejected lines with their first
     failed rule to ``output/quarantine``. Restartable on the same ``output``."""
@@ -105,7 +111,7 @@ def ingest_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, s
                 f"{output}/quarantine", batch_id)
         finally:
             validated.unpersist()
-    _run(spark, source, schema, handle, f"{output}/checkpoint")
+    return _run(spark, source, schema, handle, f"{output}/checkpoint", every)
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -119,7 +125,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str, output: str | None = No
 
 
 def reject_count_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, schema,
-                        output: str) -> None:
+                        output: str, every: str | None = None):
     """Per batch, data lines and rejected lines per client and UTC arrival day,
     stored as partial counts by batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -129,7 +135,7 @@ def reject_count_stream(spark: SparkSession, source: StreamSource, lookups: Look
         partial = judged.groupBy("client_code", day.alias("received_date")).agg(
             F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("accepted")).alias("rejected"))
         _write_batch(partial, f"{output}/partials", batch_id)
-    _run(spark, source, schema, handle, f"{output}/checkpoint")
+    return _run(spark, source, schema, handle, f"{output}/checkpoint", every)
 
 
 def reject_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -150,7 +156,7 @@ def stream_reject_counts(spark: SparkSession, folder: str, output: str | None =
 
 
 def new_customer_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, schema,
-                        output: str) -> None:
+                        output: str, every: str | None = None):
     """Emit each (client, key) once, at its first accepted line in arrival
     order (received_at, file_id, line_no); keys already emitted by earlier
     batches are skipped."""
@@ -170,7 +176,7 @@ def new_customer_stream(spark: SparkSession, source: StreamSource, lookups: Look
                        .select("client_code", "cust_id"))
             candidates = candidates.join(earlier, ["client_code", "cust_id"], "left_anti")
         _write_batch(candidates, emitted_path, batch_id)
-    _run(spark, source, schema, handle, f"{output}/checkpoint")
+    return _run(spark, source, schema, handle, f"{output}/checkpoint", every)
 
 
 def stream_new_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -185,7 +191,7 @@ KPI_KEYS = ["client_code", "period"]
 
 
 def monthly_kpi_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, schema,
-                       output: str) -> None:
+                       output: str, every: str | None = None):
     """Keep per-client monthly totals current as file versions arrive.
 
     Each batch appends its staged rows and the file versions it saw to logs
@@ -229,7 +235,7 @@ def monthly_kpi_stream(spark: SparkSession, source: StreamSource, lookups: Looku
                        F.lit(0).cast("bigint")).alias("orders_total"),
             F.coalesce(F.sum(F.when(ok, F.col("payment_sum"))), F.lit(0.0)).alias("payment_total"))
         Warehouse(spark, output).write_partitions(totals, "kpis", touched)
-    _run(spark, source, schema, handle, f"{output}/checkpoint")
+    return _run(spark, source, schema, handle, f"{output}/checkpoint", every)
 
 
 def monthly_kpis(spark: SparkSession, output: str) -> DataFrame:

@@ -99,3 +99,18 @@ def test_monthly_totals_follow_corrections(spark, sf0001, tmp_path):
     for k in months:
         a, c, o, p = want.get(k, (0, 0, 0, 0.0))
         assert got[k][:3] == (a, c, o) and abs(got[k][3] - p) < 1e-6, k
+
+
+def test_scheduled_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
+    landing, out = str(tmp_path / "l"), str(tmp_path / "o")
+    _landing(spark, sf0001, landing, upto=30)
+    schema = FeedTables.load(spark, sf0001).lines.schema
+    query = ingest.ingest_stream(spark, ingest.StreamSource(landing, files_per_batch=10),
+                                 ingest.Lookups.load(spark, sf0001), schema, out, every="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{out}/staged")
+    assert got.count() == got.select("file_id", "line_no").distinct().count() > 0
