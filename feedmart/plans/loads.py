@@ -322,3 +322,28 @@ SELECT d.client_code, d.cust_id, coalesce(c.orders_cnt, 0)::INTEGER AS orders_cn
     AS days_old,
   d.region_id
 FROM dim d LEFT JOIN cur c ON c.client_code = d.client_code AND c.cust_id = d.cust_id"""
+
+
+def load_delivered_files(spark: SparkSession, folder: str, deliveries: DataFrame, client: str,
+                         period: str, warehouse: str) -> DataFrame:
+    """Run the monthly load on delivered text files instead of the feed-line
+    table, and return the stored mart.
+
+    ``deliveries`` lists one row per delivered file version: ``file_path``,
+    ``file_id``, ``file_name``, ``client_code``, ``period`` and
+    ``received_at``. Lines are read verbatim and numbered within each file,
+    so line 1 (the header) is dropped by position and a corrected version
+    replaces the earlier one exactly as with the table. The registry, lookups
+    and stored increments come from ``folder``.
+    """
+    from feedmart.sources.text_feeds import feed_lines_from_text
+    check_client_code(client), check_period(period)
+    base = tables(spark, folder)
+    t = FeedTables(lines=feed_lines_from_text(spark, deliveries),
+                   files=deliveries.select("file_id", "file_name", "client_code", "period",
+                                           "received_at"),
+                   clients=base.clients, regions=base.regions, outlets=base.outlets,
+                   increments=base.increments)
+    targets = LoadTargets(((client, period),))
+    load(spark, t, Warehouse(spark, warehouse), targets)
+    return stored(Warehouse(spark, warehouse), "mart", targets, spark).select(*MART_COLUMNS)

@@ -47,10 +47,21 @@ def feed_lines_from_text(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Feed lines in the shape of the ``feed_lines`` table from delivered text
     files. ``files`` lists (file_path, file_id, client_code, period,
     received_at), one row per delivered file version."""
-    paths = [r[0] for r in files.select("file_path").collect()]
+    paths = [r[0] for r in files.select("file_path").distinct().collect()]
     lines = read_feed_text(spark, paths)
-    meta = bounded_broadcast(files.select("file_path", "file_id", "client_code", "period",
-                                          "received_at"))
+    # Spark reports each file as its fully qualified path; qualify the given
+    # paths the same way before matching them.
+    qualified = spark.createDataFrame([(p, _qualify(spark, p)) for p in paths],
+                                      "given string, file_path string")
+    meta = bounded_broadcast(
+        files.select(F.col("file_path").alias("given"), "file_id", "client_code", "period",
+                     "received_at").join(qualified, "given").drop("given"))
     return (lines.join(meta, "file_path")
             .select(F.xxhash64("file_id", "line_no").alias("line_id"), "file_id", "client_code",
                     "period", "line_no", "line", "received_at"))
+
+
+def _qualify(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()

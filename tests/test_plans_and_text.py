@@ -73,3 +73,43 @@ def test_broadcast_only_within_the_checked_bound(spark):
         assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 4), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_load_from_delivered_text_files(spark, tmp_path):
+    import datetime as dt
+    from collections import Counter
+
+    from feedmart.plans.loads import LoadTargets, load, load_delivered_files, stored
+    from feedmart.sources.warehouse import Warehouse
+    from tests.feeds import BRANCH_HEADER, FeedBuilder
+
+    # Made-up deliveries: a CRLF file, a second chunk, and a corrected first chunk.
+    versions = [
+        ("x_2016-06_000.csv", [BRANCH_HEADER, "AB,1,Москва,2016-01-05,2,10.00", "AB,2,Москва,2016-01-06,1,n/a",
+                               "bad"], "\r\n"),
+        ("x_2016-06_001.csv", [BRANCH_HEADER, "AB,3,Санкт-Петербург,2016-02-01,4,40.00"], "\n"),
+        ("x_2016-06_000.csv", [BRANCH_HEADER, "AB,1,Москва,2016-01-05,3,30.00"], "\r\n"),
+    ]
+    fb = FeedBuilder(spark, clients=(("x", "branch"),))
+    rows = []
+    for i, (name, lines, sep) in enumerate(versions, start=1):
+        path = tmp_path / f"v{i}.csv"
+        path.write_bytes(sep.join(lines).encode() + sep.encode())
+        text_lines = [line + "\r" if sep == "\r\n" else line for line in lines]
+        fb.deliver("x", "2016-06", text_lines[1:], file_name=name, header=text_lines[0])
+        rows.append((str(path), i, name, "x", "2016-06", dt.datetime(2020, 1, 1 + i)))
+    deliveries = spark.createDataFrame(rows, "file_path string, file_id bigint, file_name string, "
+                                             "client_code string, period string, received_at timestamp")
+    tables_dir = tmp_path / "tables"
+    t = fb.tables()
+    for name, df in (("feed_clients", t.clients), ("region_lov", t.regions),
+                     ("outlet_regions", t.outlets), ("customer_increments", t.increments),
+                     ("feed_lines", t.lines), ("feed_files", t.files)):
+        df.write.parquet(f"{tables_dir}/{name}.parquet")
+    from_text = load_delivered_files(spark, str(tables_dir), deliveries, "x", "2016-06",
+                                     str(tmp_path / "w1"))
+    wh = Warehouse(spark, str(tmp_path / "w2"))
+    load(spark, t, wh, LoadTargets((("x", "2016-06"),)))
+    from_table = stored(wh, "mart", LoadTargets((("x", "2016-06"),)), spark).select(*from_text.columns)
+    assert Counter(map(tuple, from_text.collect())) == Counter(map(tuple, from_table.collect()))
+    assert sorted(r.cust_id for r in from_text.collect()) == ["AB1", "AB3"]
