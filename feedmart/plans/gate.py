@@ -51,7 +51,8 @@ SELECT client_code, period, file_id, line_no, cust_id, region_id, reg_date, orde
        payment_sum FROM staged"""
 
 
-def quarantine_lines(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, folder: str,
+                       warehouse: str | None = None) -> DataFrame:
     """Quarantine every rejected current line and return the stored rows.
 
     Each client-month's rejects are stored verbatim as text lines (carriage

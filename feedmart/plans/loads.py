@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import customer_line, fact_line, mart_line
 from feedmart.operators.delivery import current_content
-from feedmart.operators.feeds import stage, validate
+from feedmart.operators.feeds import STAGED_COLUMNS, stage_columns, validate
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      new_customers, project_customers, project_facts,
                                      staging_statistics)
@@ -139,13 +139,17 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
     """
     _check_registered(t, targets)
     content = targets.restrict(current_content(t.lines, t.files), spark)
-    validated = validate(content, t.clients).persist(StorageLevel.MEMORY_AND_DISK)
+    # Gate and stage once; keep what the five writes need (not the split
+    # fields), spilling to disk when a client-month outgrows memory.
+    judged = (stage_columns(validate(content, t.clients), t.regions, t.outlets)
+              .select(*STAGED_COLUMNS, "line", "accepted", "failed_rule")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        rejected = validated.where(~F.col("accepted")).select(
+        rejected = judged.where(~F.col("accepted")).select(
             "client_code", "period", "file_id", "line_no", "line", "failed_rule")
         _write(wh, rejected, "bad_data", targets)
 
-        staged = stage(validated, t.regions, t.outlets)
+        staged = judged.where(F.col("accepted")).select(*STAGED_COLUMNS)
         history = targets.history(wh.read("dim")).select("client_code", *DIMENSION_COLUMNS)
         delta = new_customers(project_customers(staged, ["client_code", "period"]), history,
                               ["client_code"])
@@ -165,7 +169,7 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
 
         _write(wh, staging_statistics(staged), "stats", targets)
     finally:
-        validated.unpersist()
+        judged.unpersist()
 
 
 def stored(wh: Warehouse, area: str, targets: LoadTargets, spark: SparkSession) -> DataFrame:

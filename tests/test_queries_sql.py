@@ -11,7 +11,7 @@ CHECKS = [
     (gate.select_current_delivery, gate.SELECT_CURRENT_DELIVERY_SQL),
     (gate.validate_feed, gate.VALIDATE_FEED_SQL),
     (gate.stage_current_content, gate.STAGE_CURRENT_CONTENT_SQL),
-    (gate.quarantine_lines, gate.QUARANTINE_REJECTS_SQL),
+    (gate.quarantine_rejects, gate.QUARANTINE_REJECTS_SQL),
     (gate.reject_reasons_report, gate.REJECT_REASONS_REPORT_SQL),
     (gate.custom_quality_rule, gate.CUSTOM_QUALITY_RULE_SQL),
     (gate.file_gate_summary, gate.FILE_GATE_SUMMARY_SQL),
