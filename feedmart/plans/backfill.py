@@ -26,7 +26,7 @@ from feedmart.plans.sql_base import CURRENT_CTE, SNAPSHOT_CTE, gate_cte, stage_c
 from feedmart.session import new_run_dir, shared_root
 from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.tables import FeedTables
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Warehouse, write_areas
 
 KEYS = ["client_code", "period"]
 DIM_OUT = ["client_code", "period", "cust_id", "reg_date", "region_id"]
@@ -86,13 +86,16 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
 
 
 def write_backfill(wh: Warehouse, b: Backfill) -> None:
-    """Store all outputs of a backfill into an empty warehouse."""
-    wh.write_partitions(b.validated.where(~F.col("accepted")).select(
-        *KEYS, "file_id", "line_no", "line", "failed_rule"), "bad_data")
-    wh.write_partitions(b.dimension.select(*KEYS, *DIMENSION_COLUMNS), "dim")
-    wh.write_partitions(b.staged.select(*KEYS, *FACT_COLUMNS), "fact")
-    wh.write_partitions(b.marts().select(*KEYS, *MART_COLUMNS), "mart")
-    wh.write_partitions(staging_statistics(b.staged), "stats")
+    """Store all outputs of a backfill into an empty warehouse (the five
+    areas are independent and written concurrently)."""
+    write_areas(wh, {
+        "bad_data": b.validated.where(~F.col("accepted")).select(
+            *KEYS, "file_id", "line_no", "line", "failed_rule"),
+        "dim": b.dimension.select(*KEYS, *DIMENSION_COLUMNS),
+        "fact": b.staged.select(*KEYS, *FACT_COLUMNS),
+        "mart": b.marts().select(*KEYS, *MART_COLUMNS),
+        "stats": staging_statistics(b.staged),
+    })
 
 
 def backfill_all_periods(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

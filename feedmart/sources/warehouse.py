@@ -12,6 +12,7 @@ or holds only temporary or marker files left by a stopped run, reads as empty.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -163,3 +164,16 @@ class Warehouse:
         self.write_partitions(
             stored.select("cust_id", "reg_date", "region_id", *PARTITION_COLUMNS), "dim")
 
+
+
+def write_areas(wh: Warehouse, outputs: dict[str, DataFrame]) -> None:
+    """Write independent areas as concurrent Spark jobs.
+
+    Each area's write is its own job; submitting them together keeps the
+    cluster busy while one job waits on its commit. The first failure is
+    raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = [pool.submit(wh.write_partitions, df, area) for area, df in outputs.items()]
+    for f in futures:
+        f.result()
