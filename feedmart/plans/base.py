@@ -9,26 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
-from feedmart.operators.feeds import stage, validate
+from feedmart.operators.feeds import STAGED_COLUMNS, stage, validate
 from feedmart.sources.tables import FeedTables
 
 PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
-def tables(spark: SparkSession, folder: str) -> FeedTables:
-    return FeedTables.load(spark, folder)
+def tables(spark: SparkSession, folder: str | FeedTables) -> FeedTables:
+    """The tables of a folder; a :class:`FeedTables` passes through, so jobs
+    accept either."""
+    return folder if isinstance(folder, FeedTables) else FeedTables.load(spark, folder)
+
+
+STAGED_EXTRAS = ("region_key", "feed_format")
 
 
 def current_validated(t: FeedTables) -> DataFrame:
     """Every data line of current content, gated."""
+    if t.validated is not None:
+        return t.validated
     return validate(current_content(t.lines, t.files), t.clients)
 
 
 def current_staged(t: FeedTables, extra: Sequence[str] = ()) -> DataFrame:
     """Every accepted line of current content, staged."""
+    if t.staged is not None:
+        return t.staged.select(*STAGED_COLUMNS, *extra)
     return stage(current_validated(t), t.regions, t.outlets, extra)
 
 
+def materialise_current(spark: SparkSession, folder: str | FeedTables) -> FeedTables:
+    """Gate and stage current content once and keep both results (reliable
+    checkpoints in the shared folder). Pass the returned tables instead of the
+    folder to run many reports off one pass over the lines."""
+    from dataclasses import replace
+    from feedmart.session import shared_root
+    shared_root(spark)
+    t = tables(spark, folder)
+    validated = validate(current_content(t.lines, t.files), t.clients).checkpoint()
+    staged = stage(validated, t.regions, t.outlets, STAGED_EXTRAS).checkpoint()
+    return replace(t, validated=validated, staged=staged)
+
+
 def check_period(period: str) -> str:
     if not isinstance(period, str) or not re.fullmatch(PERIOD_PATTERN, period):
         raise ValueError(f"period must be YYYY-MM with a month 01-12, got {period!r}")

@@ -36,6 +36,9 @@ class FeedTables:
     regions: DataFrame
     outlets: DataFrame
     increments: DataFrame
+    # Gated and staged current content, when computed once for many reports.
+    validated: DataFrame | None = None
+    staged: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeedTables":
