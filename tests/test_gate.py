@@ -113,3 +113,22 @@ def test_region_list_numbers_names_from_one(spark):
     outlets = spark.createDataFrame([("1", "Москва")], "outlet_code string, region_name string")
     keys = {(r.feed_format, r.region_key): r.region_id for r in region_keys(regions, outlets).collect()}
     assert keys[("outlet", "1")] == 3 and keys[("branch", "Амурская область")] == 2
+
+
+def test_caller_rule_can_be_a_pandas_udf(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    from feedmart.operators.feeds import apply_rule, stage_columns
+
+    @pandas_udf("boolean")
+    def known_domain(cust_id: pd.Series) -> pd.Series:
+        return cust_id.str.endswith("@example.com")
+
+    t, validated = _judge(spark)
+    judged = apply_rule(stage_columns(validated, t.regions, t.outlets),
+                        known_domain(F.col("cust_id")), "domain").where("client_code = 'ou'")
+    rules = {r.line: r.failed_rule for r in judged.collect()}
+    assert rules["C@Example.com,1,1425932126,8,5291.74"] == "domain"
+    assert rules["a@example.com,2,1436003685,10,8832.43"] is None
+    assert rules["a@example.com,2,143KK6003685,10,8832.43"] == "epoch"
