@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
-from feedmart.operators.feeds import validate, stage
+from feedmart.operators.feeds import STAGED_COLUMNS, validate, stage
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      staging_statistics)
@@ -64,15 +64,19 @@ class Backfill:
 def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     """Backfill frames for ``content`` (default: current content of registered
     clients)."""
-    registered = t.clients.select("client_code")
-    content = current_content(t.lines, t.files) if content is None else content
-    content = content.join(bounded_broadcast(registered), "client_code", "left_semi")
-    validated = validate(content, t.clients)
-    # The staged rows feed the first-month search, the increments and every
-    # mart: materialise them once (reliable checkpoint in the shared folder)
-    # instead of scanning and gating the lines once per use.
-    shared_root(t.lines.sparkSession)
-    staged = stage(validated, t.regions, t.outlets).checkpoint()
+    registered = bounded_broadcast(t.clients.select("client_code"))
+    if content is None and t.validated is not None and t.staged is not None:
+        # Current content already gated and staged once for many jobs.
+        validated = t.validated.join(registered, "client_code", "left_semi")
+        staged = t.staged.join(registered, "client_code", "left_semi").select(*STAGED_COLUMNS)
+    else:
+        content = current_content(t.lines, t.files) if content is None else content
+        validated = validate(content.join(registered, "client_code", "left_semi"), t.clients)
+        # The staged rows feed the first-month search, the increments and
+        # every mart: materialise them once (reliable checkpoint in the shared
+        # folder) instead of scanning and gating the lines once per use.
+        shared_root(t.lines.sparkSession)
+        staged = stage(validated, t.regions, t.outlets).checkpoint()
     snapshot = parse_stored_customers(t.increments)
     firsts = staged.groupBy("client_code", "cust_id").agg(F.min("period").alias("first_period"))
     new_keys = firsts.join(snapshot.select("client_code", "cust_id"), ["client_code", "cust_id"],
@@ -81,7 +85,7 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
               .where(F.col("period") == F.col("first_period"))
               .select(*DIM_OUT, F.lit(False).alias("from_increments")))
     dimension = snapshot.select(*DIM_OUT, F.lit(True).alias("from_increments")).unionByName(deltas)
-    loaded = content.select(*KEYS).distinct()
+    loaded = validated.select(*KEYS).distinct()
     return Backfill(validated=validated, staged=staged, loaded=loaded, dimension=dimension)
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from feedmart.plans import activity, gate, quality
+from feedmart.plans import activity, backfill, gate, quality
 from feedmart.plans.base import materialise_current
 
 
@@ -25,3 +25,10 @@ def shared(spark, odd):
 ], ids=lambda j: j.__name__)
 def test_materialised_content_gives_the_same_rows(spark, odd, shared, job):
     assert _rows(job(spark, shared)) == _rows(job(spark, odd))
+
+
+@pytest.mark.parametrize("job", [backfill.customer_age_profile, backfill.mart_fanout_report,
+                                 backfill.latest_mart_snapshot, backfill.compact_dimension],
+                         ids=lambda j: j.__name__)
+def test_backfill_reports_from_materialised_content(spark, odd, shared, job):
+    assert _rows(job(spark, shared)) == _rows(job(spark, odd))
