@@ -11,7 +11,7 @@ from feedmart.operators.feeds import apply_rule, stage_columns, validate
 from feedmart.plans.base import current_staged, current_validated, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, trim_sql
 from feedmart.session import new_run_dir
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Warehouse, write_areas
 
 
 def select_current_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +66,9 @@ def quarantine_rejects(spark: SparkSession, folder: str,
     months = [(r[0], r[1]) for r in validated.select("client_code", "period").distinct().collect()]
     rejected = validated.where(~F.col("accepted")).select(
         "client_code", "period", "file_id", "line_no", "line", "failed_rule")
-    wh.write_partitions(rejected.select("client_code", "period", F.col("line").alias("value")),
-                        "bad_data_text", months)
-    wh.write_partitions(rejected, "bad_data", months)
+    write_areas(wh, {"bad_data_text": rejected.select("client_code", "period",
+                                                      F.col("line").alias("value")),
+                     "bad_data": rejected}, months)
     return wh.read("bad_data").select("client_code", "period", "file_id", "line_no", "line",
                                       "failed_rule")
 

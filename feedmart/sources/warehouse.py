@@ -166,14 +166,18 @@ class Warehouse:
 
 
 
-def write_areas(wh: Warehouse, outputs: dict[str, DataFrame]) -> None:
+def write_areas(wh: Warehouse, outputs: dict[str, DataFrame],
+                targets: Iterable[tuple[str, str]] | None = None) -> None:
     """Write independent areas as concurrent Spark jobs.
 
     Each area's write is its own job; submitting them together keeps the
     cluster busy while one job waits on its commit. The first failure is
-    raised after all writes have finished.
+    raised after all writes have finished. ``targets`` is passed on to each
+    :meth:`Warehouse.write_partitions`.
     """
+    targets = list(targets) if targets is not None else None
     with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        futures = [pool.submit(wh.write_partitions, df, area) for area, df in outputs.items()]
+        futures = [pool.submit(wh.write_partitions, df, area, targets)
+                   for area, df in outputs.items()]
     for f in futures:
         f.result()
