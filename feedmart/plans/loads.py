@@ -177,14 +177,20 @@ def stored(wh: Warehouse, area: str, targets: LoadTargets, spark: SparkSession)
     return targets.restrict(wh.read(area), spark)
 
 
-def fresh_warehouse(spark: SparkSession, t: FeedTables, clients: Sequence[str] | None = None,
-                    root: str | None = None) -> Warehouse:
-    """A new warehouse seeded only with the stored increments (of ``clients``)."""
-    wh = Warehouse(spark, root or new_run_dir(spark, "warehouse"))
+def seed_clients(wh: Warehouse, t: FeedTables, clients: Sequence[str] | None = None) -> None:
+    """Store the previous system's increments (of ``clients``) in the
+    dimension area; rerunning it rewrites the same leaves."""
     snapshot = parse_stored_customers(t.increments)
     if clients is not None:
         snapshot = snapshot.where(F.col("client_code").isin(list(clients)))
     wh.seed_dimension(snapshot)
+
+
+def fresh_warehouse(spark: SparkSession, t: FeedTables, clients: Sequence[str] | None = None,
+                    root: str | None = None) -> Warehouse:
+    """A new warehouse seeded only with the stored increments (of ``clients``)."""
+    wh = Warehouse(spark, root or new_run_dir(spark, "warehouse"))
+    seed_clients(wh, t, clients)
     return wh
 
 
@@ -289,16 +295,21 @@ def load_all_clients_for_period(spark: SparkSession, folder: str, period: str |
     delivered = (t.files.where(F.col("period") == period).select("client_code").distinct()
                  .join(t.clients.select("client_code"), "client_code"))
     clients = sorted(r[0] for r in delivered.collect())
-    wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, t, clients)
+    seed = warehouse is None
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
     targets = LoadTargets(tuple((c, period) for c in clients))
     if clients:
         try:
+            if seed:
+                seed_clients(wh, t, clients)
             load(spark, t, wh, targets)
         except Exception as bulk_error:
             log.warning("bulk load of %s failed (%s); loading clients one by one", period, bulk_error)
             failures = {}
             for c in clients:
                 try:
+                    if seed:
+                        seed_clients(wh, t, [c])
                     load(spark, t, wh, LoadTargets(((c, period),)))
                 except Exception as error:
                     failures[c] = error

@@ -119,3 +119,19 @@ def test_rerun_after_a_failed_first_load(spark, wh):
     load(spark, fb.tables(), wh, LoadTargets((("z", "2016-06"),)))
     assert _dim(wh, "z", spark) == Counter({("2016-06", "KA", 30): 1})
     assert _mart_keys(wh, spark, "z", "2016-06") == Counter({"KA": 1})
+
+
+def test_one_client_failing_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    from feedmart.plans import loads as loads_module
+    # A made-up stored line with an impossible date for client y.
+    fb = FeedBuilder(spark, clients=(("x", "branch"), ("y", "branch")),
+                     increments=[("x", "2013-01", "KQ,2012-01-01,30"), ("y", "2013-01", "KZ,notadate,1")])
+    fb.deliver("x", "2016-06", [_line("A")])
+    fb.deliver("y", "2016-06", [_line("B")])
+    root = str(tmp_path / "w")
+    monkeypatch.setattr(loads_module, "new_run_dir", lambda spark, purpose: root)
+    with pytest.raises(RuntimeError, match="y"):
+        loads_module.load_all_clients_for_period(spark, fb.tables(), "2016-06")
+    wh = Warehouse(spark, root)
+    assert _mart_keys(wh, spark, "x", "2016-06") == Counter({"KA": 1, "KQ": 1})
+    assert wh.read("mart", "y").count() == 0
