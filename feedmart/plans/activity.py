@@ -307,25 +307,15 @@ FROM cp JOIN pm ON pm.client_code = cp.client_code AND pm.period <= cp.period
 GROUP BY cp.client_code, cp.period, pm.cust_id"""
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str,
-                              exact_below: int = 1000) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct active keys per client and month.
 
-    Uses mergeable HyperLogLog sketches (lgConfigK 14: about 0.8% relative
-    error), combined per task before the shuffle. Months whose estimate is at
-    most ``exact_below`` are counted exactly instead, so small counts are
-    exact; that exact pass only touches the rows of those small months.
+    Theta sketches of up to 16,384 keys, combined per task before the shuffle:
+    smaller counts are exact, larger ones within about 1%.
     """
-    staged = current_staged(tables(spark, folder))
-    estimates = (staged.groupBy("client_code", "period")
-                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", 14)).alias("estimate")))
-    small = bounded_broadcast(estimates.where(F.col("estimate") <= exact_below)
-                              .select("client_code", "period"))
-    exact = (staged.join(small, ["client_code", "period"], "left_semi")
-             .groupBy("client_code", "period").agg(F.count_distinct("cust_id").alias("exact")))
-    return (estimates.join(exact, ["client_code", "period"], "left")
-            .select("client_code", "period",
-                    F.coalesce("exact", "estimate").cast("double").alias("customers_estimate")))
+    return (current_staged(tables(spark, folder)).groupBy("client_code", "period")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("cust_id", 14)).cast("double")
+                 .alias("customers_estimate")))
 
 
 def approx_payment_quantiles(spark: SparkSession, folder: str,

@@ -21,7 +21,7 @@ from feedmart.operators.feeds import STAGED_COLUMNS, validate, stage
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      staging_statistics)
-from feedmart.plans.base import tables
+from feedmart.plans.base import delivered_months, tables
 from feedmart.plans.sql_base import CURRENT_CTE, SNAPSHOT_CTE, gate_cte, stage_cte
 from feedmart.session import new_run_dir, shared_root
 from feedmart.sources.dimension import parse_stored_customers
@@ -89,9 +89,9 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     return Backfill(validated=validated, staged=staged, loaded=loaded, dimension=dimension)
 
 
-def write_backfill(wh: Warehouse, b: Backfill) -> None:
-    """Store all outputs of a backfill into an empty warehouse (the five
-    areas are independent and written concurrently)."""
+def write_backfill(wh: Warehouse, b: Backfill, months: list[tuple[str, str]]) -> None:
+    """Store all outputs of a backfill; each of ``months`` is replaced or cleared
+    (the five areas are independent and written concurrently)."""
     write_areas(wh, {
         "bad_data": b.validated.where(~F.col("accepted")).select(
             *KEYS, "file_id", "line_no", "line", "failed_rule"),
@@ -99,7 +99,7 @@ def write_backfill(wh: Warehouse, b: Backfill) -> None:
         "fact": b.staged.select(*KEYS, *FACT_COLUMNS),
         "mart": b.marts().select(*KEYS, *MART_COLUMNS),
         "stats": staging_statistics(b.staged),
-    })
+    }, months)
 
 
 def backfill_all_periods(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def backfill_all_periods(spark: SparkSession, folder: str, warehouse: str | None
     statistics for every client and month) and return the final dimension."""
     t = tables(spark, folder)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    write_backfill(wh, plan_backfill(t))
+    write_backfill(wh, plan_backfill(t), delivered_months(t))
     return wh.read("dim").select(*DIM_OUT)
 
 
@@ -141,7 +141,7 @@ def backfill_marts(spark: SparkSession, folder: str, warehouse: str | None = Non
     period: the full history handed to the recommender."""
     t = tables(spark, folder)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    write_backfill(wh, plan_backfill(t))
+    write_backfill(wh, plan_backfill(t), delivered_months(t))
     return wh.read("mart").select(*KEYS, *MART_COLUMNS)
 
 

@@ -51,6 +51,12 @@ def materialise_current(spark: SparkSession, folder: str | FeedTables) -> FeedTa
     return replace(t, validated=validated, staged=staged)
 
 
+def delivered_months(t: FeedTables) -> list[tuple[str, str]]:
+    """Every (client, period) that a file was delivered for, header-only files
+    included: the leaves that a full rerun replaces or clears."""
+    return [(r[0], r[1]) for r in t.files.select("client_code", "period").distinct().collect()]
+
+
 def check_period(period: str) -> str:
     if not isinstance(period, str) or not re.fullmatch(PERIOD_PATTERN, period):
         raise ValueError(f"period must be YYYY-MM with a month 01-12, got {period!r}")

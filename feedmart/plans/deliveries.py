@@ -165,7 +165,7 @@ def qa_sample_per_file(spark: SparkSession, folder: str, per_file: int = 20,
 
 def client_delivery_scorecard(spark: SparkSession, folder: str, late_days: int = 15) -> DataFrame:
     """Per client and calendar quarter: months expected, delivered, delivered
-    late (first version more than ``late_days`` days after the month ended)
+    late (first version of any of its files more than ``late_days`` days after the month ended)
     and corrected (some file name delivered again), with the current data
     lines, rejected lines and reject rate. For account reviews with each
     client."""
@@ -177,7 +177,7 @@ def client_delivery_scorecard(spark: SparkSession, folder: str, late_days: int =
     month_end = F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 1)
     late_by = F.unix_seconds("received_at") - F.unix_date(month_end).cast("bigint") * 86400
     per_month = versions.groupBy("client_code", "period").agg(
-        F.min(late_by).alias("first_late_s"),
+        F.max(F.when(F.col("version_no") == 1, late_by)).alias("first_late_s"),
         F.max(F.col("version_no")).alias("max_version"))
     gated = validate(current_content(t.lines, t.files), t.clients).groupBy("client_code", "period") \
         .agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("accepted")).alias("rejected"))
@@ -202,12 +202,12 @@ def missing_deliveries_frame(t, all_months: bool = False) -> DataFrame:
     delivered period overall); with ``all_months`` False, only those without
     any file version."""
     latest = t.files.agg(F.max("period").alias("latest"))
+    first = F.to_date(F.concat("first_period", F.lit("-01")))
+    last = F.to_date(F.concat(F.coalesce("last_period", "latest"), F.lit("-01")))
+    # A client registered for a later month than any delivered one has none yet.
+    span = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.expr("INTERVAL 1 MONTH")))
     months = (t.clients.crossJoin(latest)  # one-row side: the latest period overall
-              .select("client_code",
-                      F.explode(F.sequence(F.to_date(F.concat("first_period", F.lit("-01"))),
-                                           F.to_date(F.concat(F.coalesce("last_period", "latest"),
-                                                              F.lit("-01"))),
-                                           F.expr("INTERVAL 1 MONTH"))).alias("month"))
+              .select("client_code", F.explode(span).alias("month"))
               .select("client_code", F.date_format("month", "yyyy-MM").alias("period")))
     if all_months:
         return months
@@ -226,8 +226,8 @@ months AS (
                                   CAST(last_p || '-01' AS DATE), INTERVAL 1 MONTH)) AS m)),
 pm AS (
   SELECT client_code, period,
-    min(epoch(received_at) - epoch(CAST(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH
-        AS TIMESTAMP))) AS first_late_s,
+    max(epoch(received_at) - epoch(CAST(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH
+        AS TIMESTAMP))) FILTER (WHERE vn = 1) AS first_late_s,
     max(vn) AS max_version
   FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at, file_id) AS vn
         FROM feed_files) GROUP BY 1, 2),

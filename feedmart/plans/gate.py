@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions import trim_blanks
 from feedmart.operators.delivery import content_of, current_content
 from feedmart.operators.feeds import apply_rule, stage_columns, validate
-from feedmart.plans.base import current_staged, current_validated, tables
+from feedmart.plans.base import current_staged, current_validated, delivered_months, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, trim_sql
 from feedmart.session import new_run_dir
 from feedmart.sources.warehouse import Warehouse, write_areas
@@ -57,18 +57,16 @@ def quarantine_rejects(spark: SparkSession, folder: str,
 
     Each client-month's rejects are stored verbatim as text lines (carriage
     returns kept) under ``bad_data_text`` and, with file, line number and
-    first failed rule, under ``bad_data``. Every client-month with current
-    content gets its leaves replaced, so a rerun with no rejects clears them.
+    first failed rule, under ``bad_data``. Every delivered client-month gets
+    its leaves replaced, so a rerun with no rejects, or no lines, clears them.
     """
     t = tables(spark, folder)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    validated = current_validated(t)
-    months = [(r[0], r[1]) for r in validated.select("client_code", "period").distinct().collect()]
-    rejected = validated.where(~F.col("accepted")).select(
+    rejected = current_validated(t).where(~F.col("accepted")).select(
         "client_code", "period", "file_id", "line_no", "line", "failed_rule")
     write_areas(wh, {"bad_data_text": rejected.select("client_code", "period",
                                                       F.col("line").alias("value")),
-                     "bad_data": rejected}, months)
+                     "bad_data": rejected}, delivered_months(t))
     return wh.read("bad_data").select("client_code", "period", "file_id", "line_no", "line",
                                       "failed_rule")
 
@@ -82,12 +80,12 @@ def reject_reasons_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines per client, month and first failed rule, with their share
     of all data lines of that client-month."""
     v = current_validated(tables(spark, folder))
-    per_rule = v.where(~F.col("accepted")).groupBy("client_code", "period", "failed_rule") \
-        .agg(F.count(F.lit(1)).alias("lines"))
-    totals = v.groupBy("client_code", "period").agg(F.count(F.lit(1)).alias("data_lines"))
-    return (per_rule.join(totals, ["client_code", "period"])
-            .select("client_code", "period", "failed_rule", "lines",
-                    (F.col("lines") / F.col("data_lines")).alias("share")))
+    counts = v.groupBy("client_code", "period", "failed_rule", "accepted").agg(
+        F.count(F.lit(1)).alias("lines"))
+    month = Window.partitionBy("client_code", "period")  # one row per rule and month
+    return (counts.withColumn("share", F.col("lines") / F.sum("lines").over(month))
+            .where(~F.col("accepted"))
+            .select("client_code", "period", "failed_rule", "lines", "share"))
 
 
 REJECT_REASONS_REPORT_SQL = "WITH " + CURRENT_CTE + gate_cte("current_content") + """

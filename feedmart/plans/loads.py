@@ -24,8 +24,8 @@ from feedmart.operators.feeds import STAGED_COLUMNS, stage_columns, validate
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      new_customers, project_customers, project_facts,
                                      staging_statistics)
-from feedmart.plans.base import (check_client_code, check_period, current_staged,
-                                 default_client_period, tables)
+from feedmart.plans.base import (
+    check_client_code, check_period, current_staged, default_client_period, delivered_months, tables)
 from feedmart.plans.sql_base import SNAPSHOT_CTE, STAGED_CURRENT_WITH
 from feedmart.session import new_run_dir
 from feedmart.sources.dimension import parse_stored_customers
@@ -211,6 +211,7 @@ def monthly_load(spark: SparkSession, folder: str, client: str | None = None,
     if client is None or period is None:
         client, period = default_client_period(t)
     targets = LoadTargets(((client, period),))
+    _check_registered(t, targets)
     wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, t, [client])
     load(spark, t, wh, targets)
     return stored(wh, "mart", targets, spark).select(*MART_COLUMNS)
@@ -237,7 +238,7 @@ def fact_history(spark: SparkSession, folder: str, warehouse: str | None = None)
     client and period (each leaf replaced when its month reloads)."""
     t = tables(spark, folder)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    wh.write_partitions(project_facts(current_staged(t), KEYS), "fact")
+    wh.write_partitions(project_facts(current_staged(t), KEYS), "fact", delivered_months(t))
     return wh.read("fact").select(*KEYS, *FACT_COLUMNS)
 
 
@@ -257,6 +258,7 @@ def export_recommender_files(spark: SparkSession, folder: str, client: str | Non
     if client is None or period is None:
         client, period = default_client_period(t)
     targets = LoadTargets(((client, period),))
+    _check_registered(t, targets)
     wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, t, [client])
     load(spark, t, wh, targets)
     dim = stored(wh, "dim", targets, spark)

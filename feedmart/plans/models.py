@@ -77,12 +77,13 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int =
 
 def activity_examples(t) -> DataFrame:
     """Per customer and backfilled month: mart features and whether the key
-    is active in the following calendar month (NULL when the client has no
+    places orders in the following calendar month (NULL when the client has no
     loaded following month)."""
     b = plan_backfill(t)
     marts = _per_key(b.marts(), ["client_code", "period"])
     nxt = F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 1), "yyyy-MM")
-    active_next = (b.staged.select("client_code", F.col("period").alias("next_period"), "cust_id")
+    active_next = (b.staged.where(F.col("orders_cnt") > 0)
+                   .select("client_code", F.col("period").alias("next_period"), "cust_id")
                    .distinct().withColumn("active_next", F.lit(1.0)))
     loaded = bounded_broadcast(b.loaded.select("client_code", F.col("period").alias("next_period"))
                                .withColumn("_has_next", F.lit(True)))
@@ -90,7 +91,7 @@ def activity_examples(t) -> DataFrame:
             .join(loaded, ["client_code", "next_period"], "left")
             .join(active_next, ["client_code", "next_period", "cust_id"], "left")
             .withColumn("label", F.when(F.col("_has_next"), F.coalesce("active_next", F.lit(0.0))))
-            .withColumn("active_now", (F.col("orders_cnt") != 0).cast("double"))
+            .withColumn("active_now", (F.col("orders_cnt") > 0).cast("double"))
             .withColumn("log_spend", F.signum("payment_sum") * F.log1p(F.abs("payment_sum")))
             .drop("_has_next", "active_next"))
 

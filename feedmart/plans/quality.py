@@ -10,7 +10,7 @@ from feedmart.functions import EPOCH_MAX, EPOCH_MIN, epoch_to_local_date, field,
 from feedmart.operators.feeds import BRANCH, FIELDS, OUTLET
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import staging_statistics
-from feedmart.plans.base import current_staged, current_validated, tables
+from feedmart.plans.base import current_staged, current_validated, delivered_months, tables
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, int_sql, trim_sql
 from feedmart.session import new_run_dir
 from feedmart.sources.warehouse import Warehouse
@@ -143,8 +143,11 @@ def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Outlet e-mails written in several letter cases; each spelling is a
     separate customer because keys are case-sensitive."""
     staged = current_staged(tables(spark, folder), extra=("feed_format",))
+    # Lower-casing whole text gives a capital sigma another letter at word ends.
+    letters = F.array_join(F.transform(F.split("cust_id", ""), F.lower), "")
+    lower = F.when(F.col("cust_id").contains("Σ"), letters).otherwise(F.lower("cust_id"))
     return (staged.where((F.col("feed_format") == OUTLET.name) & (F.col("cust_id") != ""))
-            .groupBy("client_code", F.lower("cust_id").alias("email_lower"))
+            .groupBy("client_code", lower.alias("email_lower"))
             .agg(F.count_distinct("cust_id").alias("spellings"), F.count(F.lit(1)).alias("lines"))
             .where(F.col("spellings") > 1))
 
@@ -183,7 +186,8 @@ def staging_stats(spark: SparkSession, folder: str, warehouse: str | None = None
     """Quality statistics of each client-month's staged rows, stored under the
     statistics area per client and period (each leaf replaced on rerun)."""
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    wh.write_partitions(staging_statistics(current_staged(tables(spark, folder))), "stats")
+    t = tables(spark, folder)
+    wh.write_partitions(staging_statistics(current_staged(t)), "stats", delivered_months(t))
     stats = wh.read("stats")
     return stats.select("client_code", "period", *[c for c in stats.columns
                                                    if c not in ("client_code", "period")])

@@ -102,7 +102,7 @@ class Warehouse:
         path = base if client is None else f"{base}/client_code={client}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         try:
-            df = reader.text(path) if area in TEXT_AREAS else reader.parquet(path)
+            df = reader.text(path, lineSep="\n") if area in TEXT_AREAS else reader.parquet(path)
             if not df.inputFiles():
                 return self.spark.createDataFrame([], schema)
         except AnalysisException as error:
@@ -130,6 +130,7 @@ class Warehouse:
         leaf is emptied with its own leaf write, so an empty result still
         clears what an earlier run stored.
         """
+        stale = set(targets) & self.existing_leaves(area) if targets else set()
         # REBALANCE groups rows by leaf so each leaf gets few files, while
         # adaptive execution still splits a hot client-month across tasks.
         writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
@@ -138,14 +139,11 @@ class Warehouse:
             writer.text(self.area_path(area))
         else:
             writer.parquet(self.area_path(area))
-        if targets:
-            stale = set(targets) & self.existing_leaves(area)
-            if stale:
-                present = {(r[0], r[1]) for r in
-                           df.select(*PARTITION_COLUMNS).distinct().collect()}
-                empty = df.limit(0)
-                for client, period in sorted(stale - present):
-                    self.write_leaf(empty, area, client, period)
+        if stale:  # only a rerun finds leaves that it may have to clear
+            present = {(r[0], r[1]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
+            empty = self.spark.createDataFrame([], df.schema)
+            for client, period in sorted(stale - present):
+                self.write_leaf(empty, area, client, period)
 
     def existing_leaves(self, area: str) -> set[tuple[str, str]]:
         """(client, period) leaves present in an area, from one listing."""

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedmart.operators.delivery import data_lines
 from feedmart.operators.feeds import stage, stage_columns, validate
-from feedmart.operators.sizing import bounded_broadcast
 from feedmart.plans.sql_base import STAGED_CURRENT_WITH, gate_cte, stage_cte
 from feedmart.session import new_run_dir
 from feedmart.sources.tables import read_table
@@ -51,16 +50,27 @@ def table_source(folder: str) -> StreamSource:
 
 @dataclass(frozen=True)
 class Lookups:
-    clients: DataFrame
-    regions: DataFrame
-    outlets: DataFrame
-    files: DataFrame | None = None
+    """The client registry, lookups and delivered file versions of a folder. Each use
+    reads the table as it is by then, so a running stream follows new entries."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, with_files: bool = False) -> "Lookups":
-        return cls(read_table(spark, folder, "feed_clients"), read_table(spark, folder, "region_lov"),
-                   read_table(spark, folder, "outlet_regions"),
-                   read_table(spark, folder, "feed_files") if with_files else None)
+    spark: SparkSession
+    folder: str
+
+    @property
+    def clients(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "feed_clients")
+
+    @property
+    def regions(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "region_lov")
+
+    @property
+    def outlets(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "outlet_regions")
+
+    @property
+    def files(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "feed_files")
 
 
 def _run(spark: SparkSession, source: StreamSource, schema, handle, checkpoint: str,
@@ -119,7 +129,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str, output: str | None = No
     the staged rows stored so far."""
     output = output or new_run_dir(spark, "stream-ingest")
     schema = _line_schema(spark, folder)
-    ingest_stream(spark, table_source(folder), Lookups.load(spark, folder), schema, output)
+    ingest_stream(spark, table_source(folder), Lookups(spark, folder), schema, output)
     staged = spark.read.parquet(f"{output}/staged")
     return staged.select(*INGEST_COLUMNS)
 
@@ -150,7 +160,7 @@ def stream_reject_counts(spark: SparkSession, folder: str, output: str | None =
     """Received and rejected feed lines per client and UTC arrival day, kept
     up to date by a stream; late files are counted on the day they arrived."""
     output = output or new_run_dir(spark, "stream-rejects")
-    reject_count_stream(spark, table_source(folder), Lookups.load(spark, folder),
+    reject_count_stream(spark, table_source(folder), Lookups(spark, folder),
                         _line_schema(spark, folder), output)
     return reject_counts(spark, output)
 
@@ -182,7 +192,7 @@ def new_customer_stream(spark: SparkSession, source: StreamSource, lookups: Look
 def stream_new_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer key at the first accepted line that brought it."""
     output = output or new_run_dir(spark, "stream-new-customers")
-    new_customer_stream(spark, table_source(folder), Lookups.load(spark, folder),
+    new_customer_stream(spark, table_source(folder), Lookups(spark, folder),
                         _line_schema(spark, folder), output)
     return spark.read.parquet(f"{output}/emitted").drop(BATCH)
 
@@ -201,11 +211,14 @@ def monthly_kpi_stream(spark: SparkSession, source: StreamSource, lookups: Looku
     versions hold only headers ends with no row.
     """
     log, versions = f"{output}/log", f"{output}/versions"
-    names = bounded_broadcast(lookups.files.select("file_id", "file_name"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        names = lookups.files.select("file_id", "file_name")
         seen = (batch.select("file_id", "client_code", "period", "received_at").distinct()
-                .join(names, "file_id").withColumn(BATCH, F.lit(batch_id)))
+                .join(names, "file_id", "left").withColumn(BATCH, F.lit(batch_id)))
+        if not seen.where(F.col("file_name").isNull()).isEmpty():
+            raise ValueError("lines arrived before their file version was registered; "
+                             "restart the stream once feed_files lists it")
         judged = (stage_columns(validate(data_lines(batch), lookups.clients), lookups.regions,
                                 lookups.outlets)
                   .select(*KPI_KEYS, "file_id", "line_no", "accepted", "cust_id", "orders_cnt",
@@ -253,7 +266,7 @@ def stream_monthly_kpis(spark: SparkSession, folder: str, output: str | None = N
     """Per-client monthly totals over current content, maintained by a stream
     in which each new file version replaces the earlier ones."""
     output = output or new_run_dir(spark, "stream-kpis")
-    monthly_kpi_stream(spark, table_source(folder), Lookups.load(spark, folder, with_files=True),
+    monthly_kpi_stream(spark, table_source(folder), Lookups(spark, folder),
                        _line_schema(spark, folder), output)
     return monthly_kpis(spark, output)
 

@@ -1,4 +1,4 @@
-"""Dimension merge and mart on the reference's expected values."""
+"""Dimension merge and activity mart on made-up rows with known outcomes."""
 
 import datetime as dt
 from collections import Counter
@@ -12,14 +12,12 @@ CUST = "cust_id string, reg_date date, region_id int"
 FACT = "cust_id string, orders_cnt int, payment_sum double"
 
 
-def test_merge_keeps_first_load(spark):
-    history = spark.createDataFrame([("A", D(2016, 8, 11), 5), ("B", D(2016, 1, 11), 3),
-                                     ("C", D(2015, 1, 11), 1)], CUST)
-    current = spark.createDataFrame([("A", D(2016, 8, 11), 5), ("C", D(2015, 1, 11), 1),
-                                     ("D", D(2013, 1, 11), 2), ("E", D(2014, 1, 11), 4)], CUST)
+def test_merge_adds_only_unknown_keys(spark):
+    history = spark.createDataFrame([("old", D(2014, 6, 2), 30), ("quiet", D(2013, 9, 9), 0)], CUST)
+    current = spark.createDataFrame([("old", D(2014, 6, 2), 30), ("fresh", D(2015, 2, 14), 52)], CUST)
     merged, delta = merge_dimension(history, current)
-    assert sorted(r.cust_id for r in delta.collect()) == ["D", "E"]
-    assert sorted(r.cust_id for r in merged.collect()) == ["A", "B", "C", "D", "E"]
+    assert [tuple(r) for r in delta.collect()] == [("fresh", D(2015, 2, 14), 52)]
+    assert sorted(r.cust_id for r in merged.collect()) == ["fresh", "old", "quiet"]
 
 
 def test_merge_keeps_repeated_new_rows_and_ignores_changes(spark):
@@ -31,15 +29,12 @@ def test_merge_keeps_repeated_new_rows_and_ignores_changes(spark):
 
 
 def test_mart(spark):
-    customers = spark.createDataFrame([("A", D(2016, 1, 1), 5), ("B", D(2016, 2, 1), 3),
-                                       ("C", D(2016, 3, 1), 1), ("D", D(2016, 4, 1), 2),
-                                       ("E", D(2016, 5, 1), 4)], CUST)
-    facts = spark.createDataFrame([("A", 14, 13.10), ("B", 34, 12345.0), ("D", 23, None),
-                                   ("E", 10, 1111.01), ("Z", 1, 1.0)], FACT)
-    mart = activity_mart(customers, facts, F.lit("2016-08"))
+    customers = spark.createDataFrame([("new", D(2015, 3, 5), 19), ("month", D(2015, 2, 1), 30),
+                                       ("year", D(2014, 3, 1), 0)], CUST)
+    facts = spark.createDataFrame([("month", 3, 70.5), ("new", 2, None), ("stranger", 9, 9.0)], FACT)
+    mart = activity_mart(customers, facts, F.lit("2015-03"))
     assert Counter(tuple(r) for r in mart.collect()) == Counter([
-        ("A", 14, 13.1, 213, 5), ("B", 34, 12345.0, 182, 3), ("C", 0, 0.0, 153, 1),
-        ("D", 23, 0.0, 122, 2), ("E", 10, 1111.01, 92, 4)])
+        ("new", 2, 0.0, -4, 19), ("month", 3, 70.5, 28, 30), ("year", 0, 0.0, 365, 0)])
 
 
 def test_repeated_keys_multiply_mart_rows(spark):

@@ -37,7 +37,7 @@ def _staged_all(spark, folder):
 def test_ingest_restart_loses_and_duplicates_nothing(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     schema = FeedTables.load(spark, sf0001).lines.schema
-    lookups = ingest.Lookups.load(spark, sf0001)
+    lookups = ingest.Lookups(spark, sf0001)
     source = ingest.StreamSource(landing, files_per_batch=40)
     total = _landing(spark, sf0001, landing, upto=100)
     ingest.ingest_stream(spark, source, lookups, schema, out)
@@ -58,7 +58,7 @@ def test_ingest_restart_loses_and_duplicates_nothing(spark, sf0001, tmp_path):
 def test_reject_counts_and_new_keys_survive_restart(spark, sf0001, tmp_path):
     landing, out, out2 = str(tmp_path / "l"), str(tmp_path / "o"), str(tmp_path / "o2")
     schema = FeedTables.load(spark, sf0001).lines.schema
-    lookups = ingest.Lookups.load(spark, sf0001)
+    lookups = ingest.Lookups(spark, sf0001)
     source = ingest.StreamSource(landing, files_per_batch=50)
     total = _landing(spark, sf0001, landing, upto=120)
     ingest.reject_count_stream(spark, source, lookups, schema, out)
@@ -83,7 +83,7 @@ def test_reject_counts_and_new_keys_survive_restart(spark, sf0001, tmp_path):
 def test_monthly_totals_follow_corrections(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "l"), str(tmp_path / "o")
     tables = FeedTables.load(spark, sf0001)
-    lookups = ingest.Lookups.load(spark, sf0001, with_files=True)
+    lookups = ingest.Lookups(spark, sf0001)
     source = ingest.StreamSource(landing, files_per_batch=200)
     _landing(spark, sf0001, landing)
     ingest.monthly_kpi_stream(spark, source, lookups, tables.lines.schema, out)
@@ -106,7 +106,7 @@ def test_scheduled_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
     _landing(spark, sf0001, landing, upto=30)
     schema = FeedTables.load(spark, sf0001).lines.schema
     query = ingest.ingest_stream(spark, ingest.StreamSource(landing, files_per_batch=10),
-                                 ingest.Lookups.load(spark, sf0001), schema, out, every="1 second")
+                                 ingest.Lookups(spark, sf0001), schema, out, every="1 second")
     try:
         assert query.isActive
         query.processAllAvailable()
