@@ -60,10 +60,11 @@ def position(words: Column, target: Column, start: Column, end: Column) -> Colum
     return F.coalesce(F.try_divide(2 * supplied, start + root), F.lit(0.0))
 
 
-def plan_mix(documents: DataFrame, schedule: tuple = SCHEDULE) -> DataFrame:
-    """``documents`` (doc_id, text, source and any more) with size, source_size, target,
+def plan_mix(documents: DataFrame, schedule: tuple = SCHEDULE, keep: tuple = ("*",)) -> DataFrame:
+    """The columns to ``keep`` of ``documents`` (doc_id, text, source and any more) as the
+    struct column ``document``, with size, source_size, target,
     taken (words the mix takes, repeats counted) and position (of the first pass;
-    null if nothing is taken), all in the struct column ``mix``.
+    null if nothing is taken) in the struct column ``mix``.
 
     Documents of a source follow each other in an order mixed by hash, which reruns
     repeat. Whole passes come first; the last pass stops at the target."""
@@ -71,7 +72,7 @@ def plan_mix(documents: DataFrame, schedule: tuple = SCHEDULE) -> DataFrame:
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     hashed = F.xxhash64("doc_id", "source", F.length("text"))
     rows = documents.select(
-        F.struct("*").alias("document"), "source", count_words("text").alias("size"), key.alias("mix_key"),
+        F.struct(*keep).alias("document"), "source", count_words("text").alias("size"), key.alias("mix_key"),
         F.pmod(hashed, F.lit(RUNS)).alias("run"), F.xxhash64(hashed).alias("turn"), F.col("doc_id").alias("id"))
     runs = rows.groupBy("mix_key", "source", "run").agg(F.sum("size").alias("words")).checkpoint()
     sources = source_targets(runs.groupBy("mix_key", "source").agg(F.sum("words").alias("source_size")), schedule)
@@ -105,5 +106,5 @@ def mix_documents(documents: DataFrame, schedule: tuple = SCHEDULE) -> DataFrame
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document of a folder, in training order."""
     documents = read_documents(spark, folder).select("doc_id", "text", "source")
-    return (plan_mix(documents).orderBy(F.col("mix.position").asc_nulls_last(), "document.doc_id")
+    return (plan_mix(documents, keep=("doc_id",)).orderBy(F.col("mix.position").asc_nulls_last(), "document.doc_id")
             .select("document.doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.position"))
