@@ -313,8 +313,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     Theta sketches of up to 16,384 keys, combined per task before the shuffle:
     smaller counts are exact, larger ones within about 1%.
     """
+    key = F.concat(F.lit("="), F.col("cust_id"))  # sketches skip empty text
     return (current_staged(tables(spark, folder)).groupBy("client_code", "period")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("cust_id", 14)).cast("double")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(key, 14)).cast("double")
                  .alias("customers_estimate")))
 
 
