@@ -43,6 +43,26 @@ def merge_dimension(history: DataFrame, current: DataFrame,
     return history.select(*cols).unionByName(delta.select(*cols)), delta
 
 
+#: The empty key (a missing e-mail) recurs on many stored rows and many facts of
+#: every month; its stored rows are spread over so many join partitions.
+EMPTY_KEY_PARTS = 64
+
+
+def pair_facts(customers: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``customers`` (alias c) left-joined to the ``facts`` (alias f) of the same key.
+
+    All rows of the empty key would meet in one task. Its stored rows are dealt
+    over parts by their date and region, and its facts are copied to each part,
+    so every pair still arises exactly once.
+    """
+    empty = F.col("cust_id") == ""
+    spread = F.pmod(F.xxhash64("reg_date", "region_id"), F.lit(EMPTY_KEY_PARTS)).cast("int")
+    dealt = customers.withColumn("_part", F.when(empty, spread).otherwise(0))
+    copies = F.when(empty, F.sequence(F.lit(0), F.lit(EMPTY_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    copied = facts.select("*", F.explode(copies).alias("_part"))
+    return dealt.alias("c").join(copied.alias("f"), [*keys, "cust_id", "_part"], "left")
+
+
 def activity_mart(customers: DataFrame, facts: DataFrame, period: Column,
                   keys: Sequence[str] = ()) -> DataFrame:
     """Every customer row with the period's activity.
@@ -53,8 +73,7 @@ def activity_mart(customers: DataFrame, facts: DataFrame, period: Column,
     registration to the first day of ``period``, negative for later
     registrations.
     """
-    joined = customers.alias("c").join(facts.alias("f"), [*keys, "cust_id"], "left")
-    return joined.select(
+    return pair_facts(customers, facts, keys).select(
         *keys, "cust_id",
         F.coalesce(F.col("f.orders_cnt"), F.lit(0)).alias("orders_cnt"),
         F.coalesce(F.col("f.payment_sum"), F.lit(0.0)).alias("payment_sum"),

@@ -1,12 +1,15 @@
 """Building the warehouse from scratch and the reports on its history.
 
 A backfill loads every client's months in calendar order, starting from the
-stored increments. Loaded in that order, a customer not in the increments is
-stored exactly once: with all its staged rows of the earliest month where it
-appears. The backfill therefore runs as one set of set-based jobs over all
-clients and months (a minimum per key and a join), not as hundreds of
-sequential monthly loads; the per-month marts come from one range expansion
-of the dimension against the (small) list of loaded months.
+stored increments. Each load replaces whatever is stored under its month, so
+increments last only under months that are not loaded, and their customers stay
+as they are. Any other customer ends up stored once: with all its staged rows of
+the earliest month where it appears, or, if increments hold it under loaded
+months, of the earliest such month from the last of those on. The backfill
+therefore runs as one set of set-based jobs over all clients and months (an
+aggregate per key and a join), not as hundreds of sequential monthly loads; the
+per-month marts come from one range expansion of the dimension against the
+(small) list of loaded months.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import STAGED_COLUMNS, validate, stage
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
-                                     staging_statistics)
+                                     pair_facts, staging_statistics)
 from feedmart.plans.base import delivered_months, tables
 from feedmart.plans.sql_base import CURRENT_CTE, SNAPSHOT_CTE, gate_cte, stage_cte
 from feedmart.session import new_run_dir, shared_root
@@ -32,6 +35,10 @@ KEYS = ["client_code", "period"]
 DIM_OUT = ["client_code", "period", "cust_id", "reg_date", "region_id"]
 
 
+#: Whether the load of ``period`` sees a stored row (see Backfill.spans).
+SEEN = "coalesce(seen_from <= period, true) and coalesce(period < seen_until, true)"
+
+
 @dataclass(frozen=True)
 class Backfill:
     """The frames of a backfill over given content."""
@@ -40,19 +47,26 @@ class Backfill:
     staged: DataFrame      # staged rows (the facts)
     loaded: DataFrame      # (client_code, period) pairs that were loaded
     dimension: DataFrame   # stored rows: DIM_OUT + from_increments
+    replaced: DataFrame    # increments under loaded months, stored until that load: DIM_OUT
+
+    def spans(self) -> DataFrame:
+        """Every row ever stored with the months whose loads see it: from
+        ``seen_from`` on, and before ``seen_until`` where that is not NULL."""
+        last = self.dimension.select("*", F.when(~F.col("from_increments"), F.col("period")).alias("seen_from"),
+                                     F.lit(None).cast("string").alias("seen_until"))
+        gone = self.replaced.select("*", F.lit(True).alias("from_increments"),
+                                    F.lit(None).cast("string").alias("seen_from"),
+                                    F.col("period").alias("seen_until"))
+        return last.unionByName(gone).withColumnRenamed("period", "stored_period")
 
     def marts(self) -> DataFrame:
-        """The mart of every loaded (client, period) as of its load: stored rows
-        of increment periods or feed periods up to P, each paired with every
-        fact of P with its key, or once with zeros. ``active`` tells whether
+        """The mart of every loaded (client, period) as of its load: the rows stored
+        right after it, each paired with every fact of the month with its key, or
+        once with zeros. ``active`` tells whether
         the row found a fact."""
-        dim = self.dimension.withColumnRenamed("period", "stored_period")
-        months = bounded_broadcast(self.loaded)
-        expanded = (dim.join(months, "client_code")
-                    .where(F.col("from_increments") | (F.col("stored_period") <= F.col("period"))))
+        expanded = self.spans().join(bounded_broadcast(self.loaded), "client_code").where(SEEN)
         facts = self.staged.select(*KEYS, *FACT_COLUMNS).withColumn("active", F.lit(True))
-        joined = expanded.alias("c").join(facts.alias("f"), [*KEYS, "cust_id"], "left")
-        return joined.select(
+        return pair_facts(expanded, facts, KEYS).select(
             *KEYS, "cust_id",
             F.coalesce("f.orders_cnt", F.lit(0)).alias("orders_cnt"),
             F.coalesce("f.payment_sum", F.lit(0.0)).alias("payment_sum"),
@@ -64,6 +78,7 @@ class Backfill:
 def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     """Backfill frames for ``content`` (default: current content of registered
     clients)."""
+    shared_root(t.lines.sparkSession)
     registered = bounded_broadcast(t.clients.select("client_code"))
     if content is None and t.validated is not None and t.staged is not None:
         # Current content already gated and staged once for many jobs.
@@ -75,18 +90,26 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
         # The staged rows feed the first-month search, the increments and
         # every mart: materialise them once (reliable checkpoint in the shared
         # folder) instead of scanning and gating the lines once per use.
-        shared_root(t.lines.sparkSession)
         staged = stage(validated, t.regions, t.outlets).checkpoint()
-    snapshot = parse_stored_customers(t.increments)
-    firsts = staged.groupBy("client_code", "cust_id").agg(F.min("period").alias("first_period"))
-    new_keys = firsts.join(snapshot.select("client_code", "cust_id"), ["client_code", "cust_id"],
-                           "left_anti")
+    loaded = validated.select(*KEYS).distinct().checkpoint()
+    months = bounded_broadcast(loaded.withColumn("replaced", F.lit(True)))
+    snapshot = (parse_stored_customers(t.increments).join(months, KEYS, "left")
+                .select(*DIM_OUT, F.coalesce("replaced", F.lit(False)).alias("replaced")))
+    kept, replaced = snapshot.where("not replaced").drop("replaced"), snapshot.where("replaced").drop("replaced")
+    # One pass over staged and stored keys; a key's months are as few as the calendar's.
+    seen = (staged.select("client_code", "cust_id", F.col("period").alias("staged"))
+            .unionByName(snapshot.select("client_code", "cust_id", F.when(F.col("replaced"), F.col("period")).alias("since"),
+                                         (~F.col("replaced")).alias("kept")), allowMissingColumns=True)
+            .groupBy("client_code", "cust_id")
+            .agg(F.collect_set("staged").alias("months"), F.coalesce(F.max("since"), F.lit("")).alias("since"),
+                 F.coalesce(F.bool_or("kept"), F.lit(False)).alias("kept")))
+    new_keys = (seen.where("not kept").select("client_code", "cust_id", F.array_min(F.filter(
+        "months", lambda m: m >= F.col("since"))).alias("first_period")))
     deltas = (staged.join(new_keys, ["client_code", "cust_id"])
               .where(F.col("period") == F.col("first_period"))
               .select(*DIM_OUT, F.lit(False).alias("from_increments")))
-    dimension = snapshot.select(*DIM_OUT, F.lit(True).alias("from_increments")).unionByName(deltas)
-    loaded = validated.select(*KEYS).distinct()
-    return Backfill(validated=validated, staged=staged, loaded=loaded, dimension=dimension)
+    dimension = kept.withColumn("from_increments", F.lit(True)).unionByName(deltas)
+    return Backfill(validated=validated, staged=staged, loaded=loaded, dimension=dimension, replaced=replaced)
 
 
 def write_backfill(wh: Warehouse, b: Backfill, months: list[tuple[str, str]]) -> None:
@@ -115,20 +138,27 @@ BACKFILL_WITH = "WITH " + CURRENT_CTE + gate_cte("current_content") + stage_cte(
     SNAPSHOT_CTE + """,
 loaded AS (SELECT DISTINCT c.client_code, c.period FROM current_content c
            JOIN feed_clients k ON k.client_code = c.client_code),
-firsts AS (SELECT client_code, cust_id, min(period) AS fp FROM staged GROUP BY 1, 2),
+kept AS (SELECT * FROM snapshot s WHERE NOT EXISTS (
+           SELECT 1 FROM loaded l WHERE l.client_code = s.client_code AND l.period = s.period)),
+replaced AS (SELECT s.* FROM snapshot s JOIN loaded USING (client_code, period)),
+firsts AS (SELECT client_code, cust_id, min(period) AS fp FROM staged s
+           WHERE period >= coalesce((SELECT max(r.period) FROM replaced r WHERE r.client_code = s.client_code
+                                     AND r.cust_id = s.cust_id), '') GROUP BY 1, 2),
 newk AS (SELECT * FROM firsts f WHERE NOT EXISTS (
-           SELECT 1 FROM snapshot s WHERE s.client_code = f.client_code AND s.cust_id = f.cust_id)),
+           SELECT 1 FROM kept s WHERE s.client_code = f.client_code AND s.cust_id = f.cust_id)),
 deltas AS (SELECT s.client_code, s.period, s.cust_id, s.reg_date, s.region_id FROM staged s
            JOIN newk n ON n.client_code = s.client_code AND n.cust_id = s.cust_id
            AND n.fp = s.period),
-dim AS (SELECT client_code, period, cust_id, reg_date, region_id, true AS inc FROM snapshot
+dim AS (SELECT client_code, period, cust_id, reg_date, region_id, true AS inc FROM kept
         UNION ALL SELECT *, false FROM deltas),
+spans AS (SELECT *, CASE WHEN inc THEN '' ELSE period END AS seen_from, '9999' AS seen_until FROM dim
+          UNION ALL SELECT client_code, period, cust_id, reg_date, region_id, true, '', period FROM replaced),
 marts AS (
   SELECT l.client_code, l.period, d.cust_id, coalesce(f.orders_cnt, 0)::INTEGER AS orders_cnt,
     coalesce(f.payment_sum, 0.0)::DOUBLE AS payment_sum,
     CAST(date_diff('day', d.reg_date, CAST(l.period || '-01' AS DATE)) AS INTEGER) AS days_old,
     d.region_id, f.cust_id IS NOT NULL AS active
-  FROM loaded l JOIN dim d ON d.client_code = l.client_code AND (d.inc OR d.period <= l.period)
+  FROM loaded l JOIN spans d ON d.client_code = l.client_code AND d.seen_from <= l.period AND l.period < d.seen_until
   LEFT JOIN staged f ON f.client_code = l.client_code AND f.period = l.period
     AND f.cust_id = d.cust_id)"""
 
@@ -151,14 +181,30 @@ SELECT client_code, period, cust_id, orders_cnt, payment_sum, days_old, region_i
 
 def customer_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of each backfilled monthly mart: rows, inactive rows, negative
-    ages and the account-age range."""
-    marts = plan_backfill(tables(spark, folder)).marts()
-    return marts.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("mart_rows"),
-        F.count_if(~F.col("active")).alias("inactive_rows"),
-        F.count_if(F.col("days_old") < 0).alias("negative_age_rows"),
-        F.min("days_old").alias("min_days_old"),
-        F.max("days_old").alias("max_days_old"))
+    ages and the account-age range.
+
+    The marts are not built. Stored rows are counted by registration date and the
+    months that see them; only the keys active in a month are looked up, for the
+    rows that repeated facts add."""
+    b = plan_backfill(tables(spark, folder))
+    months, start = bounded_broadcast(b.loaded), F.to_date(F.concat("period", F.lit("-01")))
+    span = ["client_code", "seen_from", "seen_until", "reg_date"]
+    rows = b.spans().groupBy(*span, "cust_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    later = F.coalesce(F.col("reg_date") > start, F.lit(False))
+    stored = (rows.groupBy(*span).agg(F.sum("n").alias("n")).join(months, "client_code").where(SEEN)
+              .groupBy(*KEYS).agg(F.sum("n").alias("rows"), F.sum(F.when(later, F.col("n")).otherwise(0)).alias("later"),
+                                  F.min("reg_date").alias("oldest"), F.max("reg_date").alias("newest")))
+    facts = b.staged.groupBy(*KEYS, "cust_id").agg(F.count(F.lit(1)).alias("facts"))
+    more = F.col("n") * (F.col("facts") - 1)
+    active = (facts.join(rows, ["client_code", "cust_id"]).where(SEEN)
+              .groupBy(*KEYS).agg(F.sum("n").alias("active"), F.sum(more).alias("more"),
+                                  F.sum(F.when(later, more).otherwise(0)).alias("later_more")))
+    zero = F.lit(0).cast("bigint")
+    return stored.join(active, KEYS, "left").select(
+        *KEYS, (F.col("rows") + F.coalesce("more", zero)).alias("mart_rows"),
+        (F.col("rows") - F.coalesce("active", zero)).alias("inactive_rows"),
+        (F.col("later") + F.coalesce("later_more", zero)).alias("negative_age_rows"),
+        F.datediff(start, "newest").alias("min_days_old"), F.datediff(start, "oldest").alias("max_days_old"))
 
 
 CUSTOMER_AGE_PROFILE_SQL = BACKFILL_WITH + """
@@ -172,15 +218,16 @@ FROM marts GROUP BY 1, 2"""
 def mart_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose repeated dimension or fact rows multiply mart rows in a
     backfilled month, with the resulting mart row count. Works on per-key
-    counts, never on the multiplied rows."""
+    counts, and only keys with a repeated row are followed through the months."""
     b = plan_backfill(tables(spark, folder))
-    stored_counts = (b.dimension.groupBy("client_code", "cust_id",
-                                         F.col("period").alias("stored_period"), "from_increments")
-                     .agg(F.count(F.lit(1)).alias("n")))
-    dim_rows = (stored_counts.join(bounded_broadcast(b.loaded), "client_code")
-                .where(F.col("from_increments") | (F.col("stored_period") <= F.col("period")))
+    key = ["client_code", "cust_id"]
+    stored_counts = b.spans().groupBy(*key, "seen_from", "seen_until").agg(F.count(F.lit(1)).alias("n"))
+    fact_rows = b.staged.groupBy(*KEYS, "cust_id").agg(F.count(F.lit(1)).alias("fact_rows")).checkpoint()
+    repeated = (stored_counts.select(*key, "n").unionByName(fact_rows.where("fact_rows > 1").select(*key, F.lit(2).alias("n")))
+                .groupBy(*key).agg(F.sum("n").alias("n")).where("n > 1").select(*key).checkpoint())
+    fact_rows = fact_rows.join(repeated, key, "left_semi")
+    dim_rows = (stored_counts.join(repeated, key, "left_semi").join(bounded_broadcast(b.loaded), "client_code").where(SEEN)
                 .groupBy(*KEYS, "cust_id").agg(F.sum("n").cast("bigint").alias("dim_rows")))
-    fact_rows = b.staged.groupBy(*KEYS, "cust_id").agg(F.count(F.lit(1)).alias("fact_rows"))
     zero = F.lit(0).cast("bigint")
     both = (dim_rows.join(fact_rows, [*KEYS, "cust_id"], "full")
             .select(*KEYS, "cust_id", F.coalesce("dim_rows", zero).alias("dim_rows"),
@@ -191,7 +238,8 @@ def mart_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
 
 MART_FANOUT_REPORT_SQL = BACKFILL_WITH + """,
 dr AS (SELECT l.client_code, l.period, d.cust_id, count(*) AS dim_rows
-       FROM loaded l JOIN dim d ON d.client_code = l.client_code AND (d.inc OR d.period <= l.period)
+       FROM loaded l JOIN spans d ON d.client_code = l.client_code AND d.seen_from <= l.period
+         AND l.period < d.seen_until
        GROUP BY 1, 2, 3),
 fr AS (SELECT client_code, period, cust_id, count(*) AS fact_rows FROM staged GROUP BY 1, 2, 3),
 b AS (SELECT coalesce(dr.client_code, fr.client_code) AS client_code,

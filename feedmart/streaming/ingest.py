@@ -165,36 +165,58 @@ def stream_reject_counts(spark: SparkSession, folder: str, output: str | None =
     return reject_counts(spark, output)
 
 
+EMITTED = ("cust_id string, first_received_at timestamp, period string, file_id bigint, line_no int, "
+           f"client_code string, {BATCH} bigint")
+
+
+def _emitted(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(EMITTED).parquet(f"{output}/emitted")
+
+
+def _first_lines(rows: DataFrame) -> DataFrame:
+    """The first row of each (client, key) by received_at, file_id and line_no."""
+    first = F.min(F.struct("first_received_at", "file_id", "line_no", "period"))
+    return rows.groupBy("client_code", "cust_id").agg(first.alias("f")).select(
+        "client_code", "cust_id", "f.first_received_at", "f.period", "f.file_id", "f.line_no")
+
+
+def new_customers_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """One row per key, the same for every order in which files arrived."""
+    return _first_lines(_emitted(spark, output))
+
+
 def new_customer_stream(spark: SparkSession, source: StreamSource, lookups: Lookups, schema,
                         output: str, every: str | None = None):
-    """Emit each (client, key) once, at its first accepted line in arrival
-    order (received_at, file_id, line_no); keys already emitted by earlier
-    batches are skipped."""
+    """Emit each (client, key) with its first accepted line by received_at, file_id
+    and line_no. A key that earlier batches emitted is emitted again only if an
+    earlier line turns up; :func:`new_customers_so_far` gives the row that counts.
+    Emitted rows are stored by client, so a batch reads only the clients it brings."""
     emitted_path = f"{output}/emitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = stage(validate(data_lines(batch), lookups.clients), lookups.regions,
                        lookups.outlets, extra=("received_at",))
-        first = F.min_by(F.struct("received_at", "period", "file_id", "line_no"),
-                         F.struct("received_at", "file_id", "line_no"))
-        candidates = staged.groupBy("client_code", "cust_id").agg(first.alias("f")).select(
-            "client_code", "cust_id", F.col("f.received_at").alias("first_received_at"),
-            F.col("f.period").alias("period"), F.col("f.file_id").alias("file_id"),
-            F.col("f.line_no").alias("line_no"))
+        found = _first_lines(staged.withColumnRenamed("received_at", "first_received_at"))
         if _exists(spark, emitted_path):
-            earlier = (spark.read.parquet(emitted_path).where(F.col(BATCH) < batch_id)
-                       .select("client_code", "cust_id"))
-            candidates = candidates.join(earlier, ["client_code", "cust_id"], "left_anti")
-        _write_batch(candidates, emitted_path, batch_id)
+            clients = [r[0] for r in batch.select("client_code").distinct().collect()]
+            known = _first_lines(_emitted(spark, output).where(
+                (F.col(BATCH) < batch_id) & F.col("client_code").isin(clients)))
+            order = ("first_received_at", "file_id", "line_no")
+            found = (found.alias("n").join(known.alias("k"), ["client_code", "cust_id"], "left")
+                     .where(F.col("k.file_id").isNull() | (F.struct(*[f"n.{c}" for c in order])
+                                                           < F.struct(*[f"k.{c}" for c in order])))
+                     .select("client_code", "cust_id", "n.first_received_at", "n.period", "n.file_id", "n.line_no"))
+        (found.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("client_code", BATCH).parquet(emitted_path))
     return _run(spark, source, schema, handle, f"{output}/checkpoint", every)
 
 
 def stream_new_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each customer key at the first accepted line that brought it."""
+    """Each customer key with its first accepted line, in whatever order files come."""
     output = output or new_run_dir(spark, "stream-new-customers")
     new_customer_stream(spark, table_source(folder), Lookups(spark, folder),
                         _line_schema(spark, folder), output)
-    return spark.read.parquet(f"{output}/emitted").drop(BATCH)
+    return new_customers_so_far(spark, output)
 
 
 KPI_KEYS = ["client_code", "period"]

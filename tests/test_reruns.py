@@ -3,11 +3,14 @@ All lines are made up for the tests."""
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmart.plans import backfill, deliveries, gate, loads, quality
+from feedmart.plans.backfill import customer_age_profile, plan_backfill
+from feedmart.plans.loads import LoadTargets, fresh_warehouse, load
 from feedmart.streaming import ingest
 from tests.feeds import FeedBuilder
 
@@ -96,3 +99,24 @@ def test_running_totals_follow_new_files(spark, tmp_path):
         query.stop()
     totals = ingest.monthly_kpis(spark, out).orderBy("period").collect()
     assert [(r.period, r.accepted_lines) for r in totals] == [("2016-04", 1), ("2016-05", 3)]
+
+
+def test_backfill_replaces_increments_under_loaded_months(spark, tmp_path):
+    """Made-up increments under months that feeds cover too, loaded one by one and at once."""
+    stored = [("br", "2015-12", "AB1,2015-01-01,30"), ("br", "2016-01", "AB1,2015-01-02,30"),
+              ("br", "2016-02", "AB2,2015-01-02,30"), ("br", "2016-02", "AB3,2015-01-02,30"),
+              ("br", "2016-03", "AB4,2015-01-02,30")]
+    fb = FeedBuilder(spark, increments=stored)
+    for period, keys in (("2016-01", "125"), ("2016-02", "13"), ("2016-03", "235")):
+        fb.deliver("br", period, [f"AB,{k},Москва,2015-0{period[-1]}-09,1,1.00" for k in keys])
+    t = fb.tables()
+    wh = fresh_warehouse(spark, t, root=str(tmp_path))
+    for period in ("2016-01", "2016-02", "2016-03"):
+        load(spark, t, wh, LoadTargets((("br", period),)))
+    b = plan_backfill(t)
+    for area, made in (("dim", b.dimension.drop("from_increments")), ("mart", b.marts().drop("active"))):
+        want = wh.read(area)
+        assert Counter(map(tuple, made.select(*want.columns).collect())) == Counter(map(tuple, want.collect())), area
+    profile = {r.period: r for r in customer_age_profile(spark, t).collect()}
+    for r in b.marts().groupBy("period").agg(F.count(F.lit(1)).alias("n"), F.min("days_old").alias("least")).collect():
+        assert (profile[r.period].mart_rows, profile[r.period].min_days_old) == (r.n, r.least)

@@ -12,6 +12,7 @@ from feedmart.operators.delivery import current_content, data_lines
 from feedmart.operators.feeds import stage, validate
 from feedmart.sources.tables import FeedTables
 from feedmart.streaming import ingest
+from tests.feeds import FeedBuilder
 
 
 def _landing(spark, folder, target, upto=None):
@@ -74,12 +75,29 @@ def test_reject_counts_and_new_keys_survive_restart(spark, sf0001, tmp_path):
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("accepted")).alias("r")).collect())
     got = Counter(tuple(r) for r in ingest.reject_counts(spark, out).collect())
     assert got == want
-    keys = spark.read.parquet(f"{out2}/emitted")
+    keys = ingest.new_customers_so_far(spark, out2)
     assert keys.count() == keys.select("client_code", "cust_id").distinct().count()
     staged = _staged_all(spark, sf0001)
     assert keys.count() == staged.select("client_code", "cust_id").distinct().count()
 
 
+def test_first_lines_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    """Made-up feeds of which the later file reaches the stream first."""
+    fb = FeedBuilder(spark)
+    fb.deliver("br", "2016-01", ["AB,1,Москва,2015-01-01,1,1.00"])
+    fb.deliver("br", "2016-02", ["AB,1,Москва,2015-01-01,1,1.00", "AB,2,Москва,2015-01-01,1,1.00"])
+    t, out = fb.tables(), str(tmp_path / "out")
+    for name, df in (("feed_clients", t.clients), ("region_lov", t.regions), ("outlet_regions", t.outlets)):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    source = ingest.StreamSource(str(tmp_path / "landing"))
+    for emitted, file_id in ((2, 2), (3, 1)):
+        t.lines.where(F.col("file_id") == file_id).coalesce(1).write.mode("append").parquet(source.folder)
+        ingest.new_customer_stream(spark, source, ingest.Lookups(spark, str(tmp_path)), t.lines.schema, out)
+        assert spark.read.parquet(f"{out}/emitted").count() == emitted
+    got = {(r.cust_id, r.file_id, r.line_no, r.period) for r in ingest.new_customers_so_far(spark, out).collect()}
+    assert got == {("AB1", 1, 2, "2016-01"), ("AB2", 2, 3, "2016-02")}
+
+
 def test_monthly_totals_follow_corrections(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "l"), str(tmp_path / "o")
     tables = FeedTables.load(spark, sf0001)
