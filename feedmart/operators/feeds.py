@@ -125,6 +125,22 @@ def validate(lines: DataFrame, clients: DataFrame) -> DataFrame:
     return df.withColumn("failed_rule", failed).withColumn("accepted", F.col("failed_rule").isNull())
 
 
+def lacks_only_payment() -> Column:
+    """Whether a gated line was rejected for nothing but an empty payment: it ends in
+    a comma, is one field short, and its date and count pass their rules."""
+    f = F.col(FIELDS)
+
+    def rest(fmt: FeedFormat) -> Column:
+        passed = F.size(f) == len(fmt.fields) - 1
+        for name, rule in fmt.rules:
+            if name != "field_count":
+                passed &= F.coalesce(rule(f), F.lit(False))
+        return passed
+
+    short = F.coalesce(F.col("failed_rule") == "field_count", F.lit(False))
+    return short & trim_blanks("line").endswith(",") & _per_format(rest, F.lit(False))
+
+
 def region_table(spark, names: Sequence[str]) -> DataFrame:
     """A region list of values from names in their fixed order: each id is the
     name's 1-based position, so names are only ever appended and stored ids

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions import customer_line, fact_line, mart_line
-from feedmart.operators.delivery import current_content
+from feedmart.operators.delivery import current_content, current_files
 from feedmart.operators.feeds import STAGED_COLUMNS, stage_columns, validate
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      new_customers, project_customers, project_facts,
@@ -30,6 +30,7 @@ from feedmart.plans.sql_base import SNAPSHOT_CTE, STAGED_CURRENT_WITH
 from feedmart.session import new_run_dir
 from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.tables import FeedTables
+from feedmart.sources.text_feeds import feed_lines_from_text
 from feedmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -342,25 +343,28 @@ FROM dim d LEFT JOIN cur c ON c.client_code = d.client_code AND c.cust_id = d.cu
 
 
 def load_delivered_files(spark: SparkSession, folder: str, deliveries: DataFrame, client: str,
-                         period: str, warehouse: str) -> DataFrame:
+                         period: str, warehouse: str | None = None) -> DataFrame:
     """Run the monthly load on delivered text files instead of the feed-line
     table, and return the stored mart.
 
     ``deliveries`` lists one row per delivered file version: ``file_path``,
     ``file_id``, ``file_name``, ``client_code``, ``period`` and
-    ``received_at``. Lines are read verbatim and numbered within each file,
-    so line 1 (the header) is dropped by position and a corrected version
-    replaces the earlier one exactly as with the table. The registry, lookups
-    and stored increments come from ``folder``.
+    ``received_at``. Only the current versions of the client's month are read, so
+    other files may be missing; one of these that is missing stops the job. Lines
+    are read verbatim and numbered within each file, and line 1, the header, is
+    dropped by position. The registry, lookups and stored increments come from
+    ``folder``. Without a ``warehouse``, one that holds only the client's
+    increments is made.
     """
-    from feedmart.sources.text_feeds import feed_lines_from_text
     check_client_code(client), check_period(period)
     base = tables(spark, folder)
-    t = FeedTables(lines=feed_lines_from_text(spark, deliveries),
-                   files=deliveries.select("file_id", "file_name", "client_code", "period",
-                                           "received_at"),
+    wanted = current_files(deliveries.where((F.col("client_code") == client) & (F.col("period") == period)))
+    t = FeedTables(lines=feed_lines_from_text(spark, wanted),
+                   files=wanted.select("file_id", "file_name", "client_code", "period", "received_at"),
                    clients=base.clients, regions=base.regions, outlets=base.outlets,
                    increments=base.increments)
     targets = LoadTargets(((client, period),))
-    load(spark, t, Warehouse(spark, warehouse), targets)
-    return stored(Warehouse(spark, warehouse), "mart", targets, spark).select(*MART_COLUMNS)
+    _check_registered(t, targets)
+    wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, t, [client])
+    load(spark, t, wh, targets)
+    return stored(wh, "mart", targets, spark).select(*MART_COLUMNS)

@@ -3,7 +3,7 @@ attributes, negative measures, case variants and time-zone effects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions import EPOCH_MAX, EPOCH_MIN, epoch_to_local_date, field, long_or_null, trim_blanks
@@ -204,3 +204,56 @@ SELECT client_code, period, count(*)::BIGINT AS rows, count(DISTINCT cust_id)::B
   sum(orders_cnt)::BIGINT AS sum_orders, min(payment_sum) AS min_payment,
   max(payment_sum) AS max_payment, sum(payment_sum)::DOUBLE AS sum_payment
 FROM staged GROUP BY 1, 2"""
+
+
+def distribution_shift(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How far each month's order counts and payments are distributed differently
+    from the client's previous month with rows: the greatest difference of their
+    cumulative shares (0 equal, 1 apart). Stored per client and period.
+
+    Equal values are counted first. Shares then accumulate within ranges of values,
+    on top of the totals of the ranges below, so no task sorts a whole month."""
+    t = tables(spark, folder)
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
+    measures = F.explode(F.array(F.struct(F.lit("orders").alias("measure"), F.col("orders_cnt").cast("double").alias("x")),
+                                 F.struct(F.lit("payment").alias("measure"), F.col("payment_sum").alias("x"))))
+    counts = (current_staged(t).select("client_code", "period", measures.alias("m"))
+              .groupBy("client_code", "period", "m.measure", "m.x").agg(F.count(F.lit(1)).alias("n"))
+              .where("x is not null").checkpoint())
+    months = (counts.select("client_code", "period").distinct()
+              .withColumn("previous_period", F.lag("period").over(Window.partitionBy("client_code").orderBy("period")))
+              .where("previous_period is not null"))
+    zero, key = F.lit(0).cast("bigint"), ["client_code", "period", "previous_period", "measure"]
+    own = counts.join(months, ["client_code", "period"]).select(*key, "x", F.col("n").alias("own"), zero.alias("prior"))
+    prior = (counts.withColumnRenamed("period", "previous_period").join(months, ["client_code", "previous_period"])
+             .select(*key, "x", zero.alias("own"), F.col("n").alias("prior")))
+    values = (own.unionByName(prior).groupBy(*key, "x").agg(F.sum("own").alias("own"), F.sum("prior").alias("prior"))
+              .withColumn("range", F.floor(F.col("x") / 100)).checkpoint())
+    everything = Window.partitionBy(*key)
+    below = everything.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*key, "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = values.groupBy(*key, "range").agg(F.sum("own").alias("o"), F.sum("prior").alias("p")).select(
+        *key, "range", *[f(F.sum(c).over(w)).alias(c + name) for c in "op" for f, w, name in (
+            (lambda x: F.coalesce(x, zero), below, "_below"), (lambda x: x, everything, "_all"))])
+    share = lambda c, name: F.try_divide(F.col(f"{c}_below") + F.sum(name).over(upto), F.col(f"{c}_all"))
+    gaps = values.join(ranges, [*key, "range"]).withColumn("gap", F.abs(share("o", "own") - share("p", "prior")))
+    shifts = gaps.groupBy("client_code", "period", "previous_period").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("gap"))).alias(f"{m}_shift") for m in ("orders", "payment")])
+    wh.write_partitions(shifts, "stats_shift", delivered_months(t))
+    return wh.read("stats_shift").select("client_code", "period", "previous_period", "orders_shift", "payment_shift")
+
+
+DISTRIBUTION_SHIFT_SQL = STAGED_CURRENT_WITH + """,
+m AS (SELECT *, lag(period) OVER (PARTITION BY client_code ORDER BY period) AS pp
+      FROM (SELECT DISTINCT client_code, period FROM staged)),
+v AS (SELECT client_code, period, 'o' AS k, orders_cnt::DOUBLE AS x FROM staged
+      UNION ALL SELECT client_code, period, 'p', payment_sum FROM staged WHERE payment_sum IS NOT NULL),
+b AS (SELECT m.client_code, m.period, k, x, count(*) FILTER (v.period = m.period) AS a,
+        count(*) FILTER (v.period = m.pp) AS b
+      FROM m JOIN v ON v.client_code = m.client_code AND v.period IN (m.period, m.pp)
+      WHERE pp IS NOT NULL GROUP BY ALL),
+g AS (SELECT client_code, period, k, abs(sum(a) OVER w / nullif(sum(a) OVER e, 0) - sum(b) OVER w / nullif(sum(b) OVER e, 0)) AS gap
+      FROM b WINDOW w AS (PARTITION BY client_code, period, k ORDER BY x), e AS (PARTITION BY client_code, period, k))
+SELECT client_code, period, m.pp AS previous_period, max(gap) FILTER (k = 'o') AS orders_shift,
+  max(gap) FILTER (k = 'p') AS payment_shift
+FROM m JOIN g USING (client_code, period) GROUP BY ALL"""

@@ -56,6 +56,11 @@ STATS_SCHEMA = T.StructType([
     T.StructField("max_payment", T.DoubleType()),
     T.StructField("sum_payment", T.DoubleType()),
 ])
+SHIFT_SCHEMA = T.StructType([
+    T.StructField("previous_period", T.StringType()),
+    T.StructField("orders_shift", T.DoubleType()),
+    T.StructField("payment_shift", T.DoubleType()),
+])
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 # Area name -> row schema (without the partition columns).
@@ -65,6 +70,7 @@ AREAS = {
     "fact": FACT_SCHEMA,
     "mart": MART_SCHEMA,
     "stats": STATS_SCHEMA,
+    "stats_shift": SHIFT_SCHEMA,
 }
 TEXT_AREAS = ("bad_data_text", "dim_text", "fact_text", "mart_text")
 

@@ -3,7 +3,7 @@ copy of the tables that holds nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from feedmart.plans import activity, backfill, deliveries, gate, loads, quality
+from feedmart.plans import activity, backfill, deliveries, gate, loads, quality, recovery
 from feedmart.streaming import ingest
 from tests.compare import assert_matches
 
@@ -41,6 +41,8 @@ CHECKS = [
     (quality.email_case_variants, quality.EMAIL_CASE_VARIANTS_SQL),
     (quality.timezone_boundary_audit, quality.TIMEZONE_BOUNDARY_AUDIT_SQL),
     (quality.staging_stats, quality.STAGING_STATS_SQL),
+    (quality.distribution_shift, quality.DISTRIBUTION_SHIFT_SQL),
+    (recovery.recover_empty_payments, recovery.RECOVER_EMPTY_PAYMENTS_SQL),
     (loads.dimension_snapshot, loads.DIMENSION_SNAPSHOT_SQL),
     (loads.customer_delta, loads.CUSTOMER_DELTA_SQL),
     (loads.monthly_load, loads.MONTHLY_LOAD_SQL),
