@@ -7,7 +7,6 @@ runner-up compresses it almost as well, the prediction counts as rejected.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -30,7 +29,6 @@ SETTINGS = zstandard.ZstdCompressionParameters(
 LEAST_MARGIN = 0.002
 NO_WORDS = b"!\"#$%&'()*+,-./0123456789:;<=>?@[\\]^_`{|}~"
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -71,7 +69,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 
 def classify(text: str | None, by_language: list, margin: float) -> tuple[str, float, bool]:
     """Language, relative margin and whether the margin is too narrow."""
-    if not by_language or text is None or not LETTER.search(text):
+    if not by_language or not any(map(str.isalpha, text or "")):
         return UNDETERMINED, 0.0, True
     raw = plain_words(text)
     parts = [raw[i:i + PART_BYTES] for i in range(0, len(raw), PART_BYTES)]

@@ -26,7 +26,7 @@ def test_language_on_held_out_texts(texts):
     taught = texts([(prose(rng, k, 60), k) for k in WORDS for _ in range(30)] + [(None, "en"), ("x", None)], "text string, lang string")
     fitted = fit_dictionaries(taught)
     assert set(fitted) == set(WORDS)
-    asked = [(i, prose(rng, k, 40), k) for i, k in enumerate(["en", "de"] * 20)] + [(98, None, "und"), (99, "12 !?", "und"), (97, "", "und")]
+    asked = [(i, prose(rng, k, 40), k) for i, k in enumerate(["en", "de"] * 20)] + [(98, None, "und"), (99, "12 !?", "und"), (97, "", "und"), (96, "½ 12", "und")]
     rows = texts(asked, "doc_id long, text string, want string").select("want", predict_language("text", fitted).alias("p")).collect()
     assert all(r.p.lang_pred == r.want and 0 <= r.p.score <= 1 and r.p.rejected == (r.want == "und") for r in rows)
     assert fit_dictionaries(taught.limit(0)) == {}
