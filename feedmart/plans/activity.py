@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.feeds import stage_columns
 from feedmart.operators.sizing import bounded_broadcast
-from feedmart.plans.base import (current_staged, current_validated, months_between_periods,
+from feedmart.plans.base import (current_staged, current_validated, kept, months_between_periods,
                                  previous_period, tables)
 from feedmart.plans.sql_base import STAGED_CURRENT_WITH, SNAPSHOT_CTE
 
@@ -69,16 +69,14 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     (one row per key and month, so a hot key holds at most one row per
     month); cohort sizes are the counts in the cohort's own month.
     """
-    staged = current_staged(tables(spark, folder))
-    active = _active(staged)
+    active = kept(_active(current_staged(tables(spark, folder))))
     tagged = active.withColumn("cohort_period", F.min("period").over(
         Window.partitionBy("client_code", "cust_id")))
     counts = tagged.groupBy("client_code", "cohort_period", "period").agg(
         F.count(F.lit(1)).alias("active"))
     sizes = (counts.where(F.col("period") == F.col("cohort_period"))
              .select("client_code", "cohort_period", F.col("active").alias("cohort_size")))
-    grid = (sizes.join(bounded_broadcast(active.select("client_code", "period").distinct()),
-                       "client_code")
+    grid = (sizes.join(bounded_broadcast(_client_periods(active)), "client_code")
             .where(F.col("period") >= F.col("cohort_period")))
     return (grid.join(counts, ["client_code", "cohort_period", "period"], "left")
             .select("client_code", "cohort_period", "period", "cohort_size",
@@ -104,9 +102,8 @@ LEFT JOIN cnt ON cnt.client_code = s.client_code AND cnt.cohort_period = s.cohor
 def churned_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Keys active in the month before P and not in P, for periods P where the
     client has staged rows in both months."""
-    staged = current_staged(tables(spark, folder))
-    active = _active(staged)
-    periods = bounded_broadcast(active.select("client_code", "period").distinct())
+    active = kept(_active(current_staged(tables(spark, folder))))
+    periods = bounded_broadcast(_client_periods(active))
     carried = active.select("client_code",
                             F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))),
                                                        1), "yyyy-MM").alias("period"),
@@ -213,16 +210,15 @@ def running_customer_count(spark: SparkSession, folder: str) -> DataFrame:
     in it, and the total after it."""
     from feedmart.sources.dimension import parse_stored_customers
     t = tables(spark, folder)
-    staged = current_staged(t)
+    active = kept(_active(current_staged(t)))
     stored = parse_stored_customers(t.increments).select(
         "client_code", "cust_id", F.lit("").alias("first_seen"))
-    seen = (staged.select("client_code", "cust_id", F.col("period").alias("first_seen"))
+    seen = (active.select("client_code", "cust_id", F.col("period").alias("first_seen"))
             .unionByName(stored)
             .groupBy("client_code", "cust_id").agg(F.min("first_seen").alias("first_seen")))
     # Keys per client and first month: at most clients x (months + 1) rows.
     firsts = seen.groupBy("client_code", "first_seen").agg(F.count(F.lit(1)).alias("n"))
-    periods = _client_periods(staged)
-    return (periods.join(bounded_broadcast(firsts), "client_code")
+    return (_client_periods(active).join(firsts, "client_code")
             .where(F.col("first_seen") <= F.col("period"))
             .groupBy("client_code", "period").agg(
                 F.sum(F.when(F.col("first_seen") < F.col("period"), F.col("n")).otherwise(0))
@@ -275,8 +271,8 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     produced exactly once (no per-pair expansion).
     """
     staged = current_staged(tables(spark, folder))
-    per_month = staged.groupBy("client_code", "cust_id", "period").agg(
-        F.sum("payment_sum").alias("spend"))
+    per_month = kept(staged.groupBy("client_code", "cust_id", "period").agg(
+        F.sum("payment_sum").alias("spend")))
     w = Window.partitionBy("client_code", "cust_id").orderBy("period")
     running = (per_month
                .withColumn("frequency", F.row_number().over(w))
@@ -284,7 +280,7 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
                    w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)))
                .withColumn("next_active", F.lead("period").over(w))
                .withColumnRenamed("period", "active_period"))
-    periods = bounded_broadcast(per_month.select("client_code", "period").distinct())
+    periods = bounded_broadcast(_client_periods(per_month))
     return (running.join(periods, "client_code")
             .where((F.col("period") >= F.col("active_period"))
                    & (F.col("next_active").isNull() | (F.col("period") < F.col("next_active"))))

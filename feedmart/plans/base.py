@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import STAGED_COLUMNS, stage, validate
+from feedmart.session import shared_root
 from feedmart.sources.tables import FeedTables
 
 PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
@@ -42,8 +44,6 @@ def materialise_current(spark: SparkSession, folder: str | FeedTables) -> FeedTa
     """Gate and stage current content once and keep both results (reliable
     checkpoints in the shared folder). Pass the returned tables instead of the
     folder to run many reports off one pass over the lines."""
-    from dataclasses import replace
-    from feedmart.session import shared_root
     shared_root(spark)
     t = tables(spark, folder)
     validated = validate(current_content(t.lines, t.files), t.clients).checkpoint()
@@ -51,6 +51,13 @@ def materialise_current(spark: SparkSession, folder: str | FeedTables) -> FeedTa
     return replace(t, validated=validated, staged=staged)
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and stored in the shared checkpoint folder, for results that
+    use them more than once."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def delivered_months(t: FeedTables) -> list[tuple[str, str]]:
     """Every (client, period) that a file was delivered for, header-only files
     included: the leaves that a full rerun replaces or clears."""

@@ -28,6 +28,8 @@ def build_session(app_name: str = "feedmart", master: str | None = None,
                # Small outputs keep several writer tasks: one task would write
                # every (client, period) leaf in turn.
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
+               # Checkpoints go once nothing refers to them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
