@@ -130,8 +130,18 @@ def _check_registered(t: FeedTables, targets: LoadTargets) -> None:
         raise ValueError(f"unknown client code(s): {', '.join(missing)}")
 
 
-def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets) -> None:
-    """Run the monthly load for every target pair and store all five outputs.
+def text_dimension(wh: Warehouse) -> DataFrame:
+    """The customer dimension that a warehouse stores as text, parsed; a line that can't be
+    read stops the job."""
+    lines = wh.read("dim_text").withColumnRenamed("value", "line")
+    return (parse_stored_customers(lines.withColumn("line_id", F.concat_ws("/", *KEYS)))
+            .select(*KEYS, *DIMENSION_COLUMNS))
+
+
+def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets,
+         as_text: bool = False) -> None:
+    """Run the monthly load for every target pair and store all five outputs. With
+    ``as_text`` the dimension is read from and stored as text lines.
 
     Order of writes: quarantine, dimension increment, facts, mart, statistics.
     History is read from the other periods only, so outputs a stopped run left
@@ -151,14 +161,19 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
         _write(wh, rejected, "bad_data", targets)
 
         staged = judged.where(F.col("accepted")).select(*STAGED_COLUMNS)
-        history = targets.history(wh.read("dim")).select("client_code", *DIMENSION_COLUMNS)
+        dimension = text_dimension(wh) if as_text else wh.read("dim")
+        history = targets.history(dimension).select("client_code", *DIMENSION_COLUMNS)
         delta = new_customers(project_customers(staged, ["client_code", "period"]), history,
                               ["client_code"])
         if len(targets.pairs) > 1:
             # The increment is written into the area that history is read
             # from; cut the lineage first (reliable checkpoint, shared folder).
             delta = delta.checkpoint()
-        _write(wh, delta, "dim", targets)
+        if as_text:
+            lines = delta.select(*KEYS, customer_line(*[F.col(c) for c in DIMENSION_COLUMNS]).alias("value"))
+            _write(wh, lines, "dim_text", targets)
+        else:
+            _write(wh, delta, "dim", targets)
 
         facts = project_facts(staged, KEYS)
         _write(wh, facts, "fact", targets)
@@ -281,6 +296,13 @@ def export_recommender_files(spark: SparkSession, folder: str, client: str | Non
     return out
 
 
+def delivering_clients(t: FeedTables, period: str) -> list[str]:
+    """Registered clients with at least one file for ``period``."""
+    delivered = (t.files.where(F.col("period") == period).select("client_code").distinct()
+                 .join(t.clients.select("client_code"), "client_code"))
+    return sorted(r[0] for r in delivered.collect())
+
+
 def load_all_clients_for_period(spark: SparkSession, folder: str, period: str | None = None,
                                 warehouse: str | None = None) -> DataFrame:
     """The scheduled monthly entry point: load every client that delivered at
@@ -295,9 +317,7 @@ def load_all_clients_for_period(spark: SparkSession, folder: str, period: str |
     t = tables(spark, folder)
     if period is None:
         period = t.files.agg(F.max("period")).first()[0]
-    delivered = (t.files.where(F.col("period") == period).select("client_code").distinct()
-                 .join(t.clients.select("client_code"), "client_code"))
-    clients = sorted(r[0] for r in delivered.collect())
+    clients = delivering_clients(t, period)
     seed = warehouse is None
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
     targets = LoadTargets(tuple((c, period) for c in clients))
@@ -368,3 +388,19 @@ def load_delivered_files(spark: SparkSession, folder: str, deliveries: DataFrame
     wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, t, [client])
     load(spark, t, wh, targets)
     return stored(wh, "mart", targets, spark).select(*MART_COLUMNS)
+
+
+def load_onto_text_dimension(spark: SparkSession, folder: str, warehouse: str,
+                             period: str = "2016-01") -> DataFrame:
+    """Load a month of every client that delivered it onto a customer dimension that an
+    earlier system stored as text, and return the whole dimension afterwards.
+
+    The lines ``cust_id,reg_date,region_id`` lie in the warehouse's ``dim_text`` area, in
+    one folder per client and period. New customers are stored there in the same form;
+    only the folders of the loaded month are replaced."""
+    check_period(period)
+    t, wh = tables(spark, folder), Warehouse(spark, warehouse)
+    targets = LoadTargets(tuple((c, period) for c in delivering_clients(t, period)))
+    if targets.pairs:
+        load(spark, t, wh, targets, as_text=True)
+    return text_dimension(wh)

@@ -163,13 +163,25 @@ class Warehouse:
             leaves.add((path.getParent().getName().split("=", 1)[1], path.getName().split("=", 1)[1]))
         return leaves
 
+    def loaded_files(self) -> DataFrame:
+        """Ids of the file versions that finished catch-up loads logged."""
+        try:
+            return self.spark.read.schema("file_id long").parquet(self.area_path("loaded_files"))
+        except AnalysisException as error:
+            if not _is_missing_path(error):
+                raise
+            return self.spark.createDataFrame([], "file_id long")
+
+    def log_loaded_files(self, files: DataFrame) -> None:
+        """Add the ids of ``files`` to the log."""
+        files.select("file_id").coalesce(1).write.mode("append").parquet(self.area_path("loaded_files"))
+
     def seed_dimension(self, stored: DataFrame) -> None:
         """Store parsed dimension rows under their own client and period."""
         self.write_partitions(
             stored.select("cust_id", "reg_date", "region_id", *PARTITION_COLUMNS), "dim")
 
 
-
 def write_areas(wh: Warehouse, outputs: dict[str, DataFrame],
                 targets: Iterable[tuple[str, str]] | None = None) -> None:
     """Write independent areas as concurrent Spark jobs.
