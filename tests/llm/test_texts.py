@@ -112,3 +112,16 @@ def test_fuzzy_passages(texts):
     assert (found[2].first_word, found[2].n_words, found[2].source_id, found[2].source_word, found[2].identity) == (10, 80, 1, 200, 1.0)
     assert found[4].first_word == 0 and found[4].n_words == 78 and 0.9 < found[4].identity < 1
     assert find_passages(texts([])).count() == 0
+
+
+def test_passage_whose_parts_occur_apart_in_earlier_documents(texts):
+    rng = random.Random(12)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    rows = []
+    for k in range(0, 200, 10):
+        passage = fresh(80)
+        parts = [passage[:40], passage[40:], passage, passage[:40], passage[40:], passage]
+        rows += [(k + i, " ".join(fresh(30) + part + fresh(30))) for i, part in enumerate(parts)]
+    found = {(r.doc_id, r.source_id): r for r in find_passages(texts(rows)).collect()}
+    assert set(found) == {(k + 5, k + 2) for k in range(0, 200, 10)}
+    assert all((r.first_word, r.n_words, r.source_word, r.identity) == (30, 80, 30, 1.0) for r in found.values())
