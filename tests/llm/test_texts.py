@@ -125,3 +125,22 @@ def test_passage_whose_parts_occur_apart_in_earlier_documents(texts):
     found = {(r.doc_id, r.source_id): r for r in find_passages(texts(rows)).collect()}
     assert set(found) == {(k + 5, k + 2) for k in range(0, 200, 10)}
     assert all((r.first_word, r.n_words, r.source_word, r.identity) == (30, 80, 30, 1.0) for r in found.values())
+
+
+def test_recall_of_edited_passages(texts):
+    rng = random.Random(13)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    rows, cases = [], {}
+    for size in (50, 60, 80, 100):
+        for share in (0.0, 0.05, 0.1, 0.15, 0.2):
+            for _ in range(40):
+                passage, n = fresh(size), len(rows)
+                edited = list(passage)
+                for at in rng.sample(range(1, size - 1), round(share * size)):  # the ends agree, so that all words count
+                    edited[at] = "changed"
+                rows += [(n, " ".join(fresh(40) + passage + fresh(40))), (n + 1, " ".join(fresh(20) + edited + fresh(20)))]
+                cases[n + 1] = size, share
+    found = {r.doc_id for r in find_passages(texts(rows)).collect()}
+    recall = Counter(cases[d] for d in found)
+    assert found <= set(cases)
+    assert all(recall[case] >= 38 for case in set(cases.values()))
