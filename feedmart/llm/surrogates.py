@@ -5,11 +5,14 @@ names after a title are found by one pattern. Every mention of an entity gets th
 same surrogate, derived from it with a secret key: digits stay digits, letters keep
 their case and script, names keep their gender. A check over all entities of the
 corpus makes sure that no two get the same surrogate and that none gets the value of
-a real one; those that would try again.
+a real one; those that would try again. Names are made and checked word by word, so
+that a surname stays the same with and without a given name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,10 @@ ALPHABETS = (("[0-9]", "0123456789"), ("[a-z]", "abcdefghijklmnopqrstuvwxyz"), (
              ("[а-яё]", "абвгдежзийклмнопрстуфхцчшщэюя"), ("[А-ЯЁ]", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"),
              (r"\p{Lu}", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"))
 LATIN = "ba be bi bo da de di do fa fe ga ka ke ki la le li lo ma me mi mo na ne ni no ra re ri ro sa ta".split()
+#: Begins the keys of name words, and of full names known to be women's.
+WORD, WOMAN = "~", "~~"
+#: What made-up name words end in; no ending is the end of another.
+ENDINGS = "r|na|n|ова|ов|на|н"
 CYRILLIC = "ба бе би бо да де ди до фа фе га ка ке ки ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са та".split()
 
 
@@ -43,6 +50,11 @@ def draw(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def canonical(entity: Column) -> Column:
     """What mentions of one entity have in common: case never matters, and neither do
     separators in numbers or the title of a name."""
@@ -64,26 +76,39 @@ def scramble(text: Column, seed: Column, key: str, hexadecimal: bool = False) ->
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
 
-def made_up_name(name: Column, tries: Column, key: str) -> Column:
-    """A name of the same script; given names end by gender, surnames do in Cyrillic."""
+def titled(name: Column, titles: str) -> Column:
+    return name.rlike(rf"^(?:{titles})\.? ")
+
+
+def word_key(word: Column, surname: Column, she: Column) -> Column:
+    """What a name word's surrogate depends on; a given name can be a man's or a woman's."""
+    return F.concat(F.lit(WORD), F.lower(word), F.when(surname, "").when(she, " she").otherwise(" he"))
+
+
+def name_stem(word: Column, tries: Column, key: str) -> Column:
+    """Made-up syllables of the same script for a word's key, more of them after each try."""
+    def syllables(table: list[str]) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), 2 + tries), lambda k: F.get(
+            F.array(*map(F.lit, table)), (draw(key, word, tries, k) % len(table)).cast("int"))), "")
+    return F.when(word.rlike(r"\p{IsCyrillic}"), syllables(CYRILLIC)).otherwise(syllables(LATIN))
+
+
+def made_up_name(name: Column, she: Column, tries: Callable[[Column], Column], key: str) -> Column:
+    """A name of the same script; given names end by gender, surnames do in Cyrillic.
+    ``tries`` tells the failed tries for a word's key."""
     words = F.split(name, " ")
-    she, cyrillic = name.rlike(f"^(?:{SHE})"), name.rlike(r"\p{IsCyrillic}+$")
 
     def rename(word: Column, i: Column) -> Column:
-        surname = i == F.size(words) - 1
-        seed = F.when(surname, F.lower(word)).otherwise(F.concat(F.lower(word), she.cast("string")))
-        def syllables(table: list[str]) -> Column:
-            return F.array_join(F.transform(F.sequence(F.lit(0), 2 + tries), lambda k: F.get(
-                F.array(*map(F.lit, table)), (draw(key, seed, tries, k) % len(table)).cast("int"))), "")
+        surname, cyrillic = i == F.size(words) - 1, word.rlike(r"\p{IsCyrillic}")
         ending = (F.when(surname & cyrillic & she, "ова").when(surname & cyrillic, "ов").when(surname, "r")
                   .when(cyrillic & she, "на").when(she, "na").when(cyrillic, "н").otherwise("n"))
-        new = F.initcap(F.concat(F.when(cyrillic, syllables(CYRILLIC)).otherwise(syllables(LATIN)), ending))
-        return F.when(i == 0, word).otherwise(new)
+        stem = let(word_key(word, surname, she), lambda known: let(tries(known), lambda n: name_stem(known, n, key)))
+        return F.when(i == 0, word).otherwise(F.initcap(F.concat(stem, ending)))
     return F.array_join(F.transform(words, rename), " ")
 
 
 def surrogate(entity: Column, tries: Column, key: str) -> Column:
-    """The replacement of an entity after so many failed tries."""
+    """The replacement of an entity other than a name after so many failed tries."""
     seed = F.concat_ws(" ", canonical(entity), tries.cast("string"))
     host = F.concat(F.lit("@mail"), (draw(key, F.lower(F.substring_index(entity, "@", -1))) % 10 ** 9).cast("string"),
                     F.lit(".example.net"))
@@ -91,7 +116,6 @@ def surrogate(entity: Column, tries: Column, key: str) -> Column:
     return (F.when(entity.contains("@"), F.concat(scramble(F.substring_index(entity, "@", 1), seed, key), host))
             .when(entity.rlike(f"^{IP}$"), octets)
             .when(entity.rlike(f"^{SECRET}$"), scramble(entity, seed, key, hexadecimal=True))
-            .when(entity.rlike(f"^{NAME}$"), made_up_name(entity, tries, key))
             .otherwise(scramble(entity, seed, key)))
 
 
@@ -100,14 +124,36 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(f"({ENTITY})"), F.lit(1)))
 
 
+def keys_of(entity: Column) -> Column:
+    """The parts of an entity that get surrogates of their own: the words of a name, or
+    else the entity itself."""
+    words = F.split(entity, " ")
+    named = F.transform(words, lambda word, i: word_key(word, i == F.size(words) - 1, titled(entity, SHE)))
+    return F.when(entity.rlike(f"^{NAME}$"), F.slice(named, F.lit(2), F.size(words))).otherwise(F.array(canonical(entity)))
+
+
+def settle_titles(mentions: DataFrame) -> DataFrame:
+    """``mentions`` with a column ``plain``: the entity, with a woman's title if its own
+    fits both genders and the same name has a woman's elsewhere."""
+    full = mentions.where(F.col("entity").rlike(f"^{NAME}$") & F.col("entity").rlike(" .* ")).select("entity").distinct()
+    women = full.where(titled(F.col("entity"), SHE)).select(canonical(F.col("entity")).alias("canon")).distinct()
+    found = (full.where(titled(F.col("entity"), ANY)).withColumn("canon", canonical(F.col("entity"))).join(women, "canon")
+             .select("entity", F.regexp_replace("entity", r"^\S+", "Mrs").alias("settled")))
+    return mentions.join(found, "entity", "left").withColumn("plain", F.coalesce("settled", "entity"))
+
+
 def second_tries(found: DataFrame, key: str) -> DataFrame:
-    """(canon, tries) of the entities in ``found`` (entity) whose first surrogate is
-    taken: by another entity that needed fewer tries, or by a real one."""
-    known = (found.groupBy(canonical(F.col("entity")).alias("canon")).agg(F.min("entity").alias("entity"))
-             .withColumn("tries", F.lit(0)).checkpoint())
-    real = known.select(F.col("canon").alias("new"), F.lit(True).alias("real"))
+    """(canon, tries) of the parts of entities in ``found`` (entity) whose first surrogate
+    is taken: by another one that needed fewer tries, or by a real one."""
+    known = (found.select("entity", F.explode(keys_of(F.col("entity"))).alias("canon"))
+             .groupBy("canon").agg(F.min("entity").alias("entity")).withColumn("tries", F.lit(0)).checkpoint())
+    word = F.col("canon").startswith(WORD)
+    stem = F.regexp_replace(F.regexp_replace("canon", " .*", ""), f"(?:{ENDINGS})$", "")
+    real = known.select(F.when(word, stem).otherwise(F.col("canon")).alias("new"), F.lit(True).alias("real")).distinct()
     while True:
-        named = known.withColumn("new", canonical(surrogate(F.col("entity"), F.col("tries"), key))).checkpoint()
+        new = F.when(word, F.concat(F.lit(WORD), name_stem(F.col("canon"), F.col("tries"), key))).otherwise(
+            canonical(surrogate(F.col("entity"), F.col("tries"), key)))
+        named = known.withColumn("new", new).checkpoint()
         holders = named.groupBy("new").agg(F.min(F.struct("tries", "canon")).alias("holder"), F.count(F.lit(1)).alias("n"))
         clashes = (holders.join(real, "new", "left").where("n > 1 or real")
                    .select("new", F.when(F.col("real").isNull(), F.col("holder.canon")).alias("keeps")))
@@ -124,9 +170,12 @@ def replace_entities(documents: DataFrame, key: str, column: str = "text") -> Da
     shared_root(documents.sparkSession)
     text = F.col(column)
     mentions = documents.select(F.xxhash64(column).alias("text_key"), F.explode(F.array_distinct(entities(text))).alias("entity"))
-    mentions = mentions.groupBy("text_key", "entity").agg(F.lit(1).alias("one")).drop("one").checkpoint()
-    retried = second_tries(mentions, key)
-    retried = (mentions.withColumn("canon", canonical(F.col("entity"))).join(retried, "canon")
+    mentions = settle_titles(mentions.groupBy("text_key", "entity").agg(F.lit(1).alias("one")).drop("one").checkpoint()).checkpoint()
+    retried = second_tries(mentions.select(F.col("plain").alias("entity")), key)
+    women = mentions.where("settled is not null").select(
+        "text_key", F.concat(F.lit(WOMAN), canonical(F.col("entity"))).alias("canon"), F.lit(1).alias("tries"))
+    retried = (mentions.select("text_key", F.explode(keys_of(F.col("plain"))).alias("canon")).join(retried, "canon")
+               .select("text_key", "canon", "tries").union(women)
                .groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("canon", "tries"))).alias("tries")).checkpoint())
     names = documents.columns
     rows = documents.select(F.struct("*").alias("document"), text.alias("old"), F.xxhash64(column).alias("text_key"))
@@ -138,8 +187,12 @@ def replace_entities(documents: DataFrame, key: str, column: str = "text") -> Da
 
     def rewrite(part: Column) -> Column:
         mention = part["found"]
-        tries = F.coalesce(F.get(F.array(F.col("tries")), F.lit(0))[canonical(mention)], F.lit(0))
-        return F.concat(part["plain"], F.coalesce(surrogate(mention, tries, key), F.lit("")))
+        def tries(part: Column) -> Column:
+            return F.coalesce(F.get(F.array(F.col("tries")), F.lit(0))[part], F.lit(0))
+        she = titled(mention, SHE) | titled(mention, ANY) & (tries(F.concat(F.lit(WOMAN), canonical(mention))) > 0)
+        new = F.when(mention.rlike(f"^{NAME}$"), let(she, lambda she: made_up_name(mention, she, tries, key))).otherwise(
+            let(tries(canonical(mention)), lambda n: surrogate(mention, n, key)))
+        return F.concat(part["plain"], F.coalesce(new, F.lit("")))
     parts = F.arrays_zip(F.split("old", ENTITY, -1).alias("plain"),
                          F.regexp_extract_all("old", F.lit(f"({ENTITY})"), F.lit(1)).alias("found"))
     new = F.when(F.col("old").rlike(HINT), F.array_join(F.transform(parts, rewrite), "")).otherwise(F.col("old"))

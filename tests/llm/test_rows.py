@@ -87,6 +87,18 @@ def test_colliding_surrogates_try_again(texts):
     assert named.select("new").distinct().count() == named.count()
 
 
+def test_names_keep_their_words_apart_and_together(texts):
+    # Made-up names; so many surnames that some of them collide at first.
+    surnames = [f"{a}{b}{c}" for a in "BCDFGHKLMNPRST" for b in "aeiou" for c in ("ll", "ck", "sh", "tt", "mp", "rd", "xt", "zz", "ft", "lk", "nk", "pp", "ss", "th", "wk")]
+    rows = [(i, f"Mr {name} met Mr Tom {name}") for i, name in enumerate(surnames)]
+    rows += [(5000, "Dr Anna Schmidt"), (5001, "Frau Anna Schmidt"), (5002, "Dr. Schmidt")]
+    new = {r.doc_id: r.text.split() for r in replace_entities(texts(rows), "key").collect()}
+    made = [new[i] for i in range(len(surnames))]
+    assert all(words[1] == words[5] for words in made) and len({words[4] for words in made}) == 1
+    assert len({words[1] for words in made}) == len(surnames)
+    assert new[5000][1:] == new[5001][1:] and new[5002][1] == new[5000][2] and new[5000][1].endswith("na")
+
+
 def test_tool_calls_are_linked_in_order(texts):
     calls = texts([(1, "c", "add", '{"b":2, "a":1}', ["b"]), (1, "b", "add", '{"a":"x"}', ["a"]), (1, "a", "add", "{", []), (1, "a", "add", "{", []),
                    (2, "p", "no", "{}", ["q"]), (2, "q", "add", None, ["p"]), (1, None, "add", "{}", [])],
