@@ -1,6 +1,6 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-E-mail and IP addresses, phone, card and social-security numbers, secret tokens and
+E-mail and IP addresses, phone, card and social-security numbers, secret keys and
 names after a title are found by one pattern. Every mention of an entity gets the
 same surrogate, derived from it with a secret key: digits stay digits, letters keep
 their case and script, names keep their gender. A check over all entities of the
@@ -26,11 +26,26 @@ OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 NAME = rf"(?<![\p{{L}}])(?:{HE}|{SHE}|{ANY})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 IP = rf"(?<![\p{{N}}.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[\p{{N}}])"
-PHONE = r"(?<![\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{N}])"
-CARD = r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![\p{L}\p{N}])"
+HEX = "[0-9A-Fa-f]{1,4}"
+IPV6 = (rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*[0-9])(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])")
+#: With a country code; North American; French; German; Spanish; ten plain digits, where
+#: the first one tells them from a time in seconds.
+PHONE = (r"(?:(?<![\p{N}])\+[0-9](?:[ ./()-]{0,2}[0-9]){7,14}(?![\p{N}])"
+         r"|(?<![\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{N}])"
+         r"|(?<![\p{L}\p{N}.,_/-])(?:0[1-9](?:[ .-]?[0-9]{2}){4}|\(?0[1-9][0-9]{1,4}(?:\) ?|[ /-])[0-9]{3,4}[ -]?[0-9]{2,5}"
+         r"|[6-9][0-9]{2}(?: [0-9]{3} (?!000)[0-9]{3}|(?: [0-9]{2}){3})|9[0-9] [0-9]{3}(?: [0-9]{2}){2}|[2-9][0-9]{2}[2-9][0-9]{6})"
+         r"(?![\p{L}\p{N}_]|[ .,-][0-9]))")
+CARD = (r"(?<![\p{L}\p{N}])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}(?:[ -]?[0-9]{3})?|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}"
+        r"|3(?:0[0-5]|[689][0-9])[0-9][ -]?[0-9]{6}[ -]?[0-9]{4})(?![\p{L}\p{N}])")
 SOCIAL = r"(?<![\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}-])"
 SECRET = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])"
-ENTITY = "|".join((EMAIL, NAME, IP, PHONE, CARD, SOCIAL, SECRET))
+#: What tells a key that isn't hexadecimal: its own beginning, or a label before it.
+PREFIX = "AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abeoprs]-|[prs]k_(?:live|test)_|sk-|AIza|hf_|npm_|eyJ"
+LABEL = (r"(?i:pass(?:word|wd|wort)|contraseña|mot de passe|(?:api|access|secret|private|auth)[ _-]?(?:key|token)|secret|token)"
+         r"[\"']?\s?[:=]\s?[\"']?")
+KEY = (rf"(?<![\p{{L}}\p{{N}}])(?:(?:{PREFIX})(?=[A-Za-z_.-]*[0-9])[A-Za-z0-9_.-]{{15,}}(?<=[A-Za-z0-9])"
+       rf"|{LABEL}(?=[^\s\"',;<>]*[0-9])[^\s\"',;<>]{{8,}}(?<=[\p{{L}}\p{{N}}=/+!$]))")
+ENTITY = "|".join((EMAIL, NAME, IP, IPV6, KEY, PHONE, CARD, SOCIAL, SECRET))
 #: Only texts with one of these can hold an entity.
 HINT = rf"[@0-9]|(?:{HE}|{SHE}|{ANY})\.? \p{{Lu}}"
 ALPHABETS = (("[0-9]", "0123456789"), ("[a-z]", "abcdefghijklmnopqrstuvwxyz"), ("[A-Z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
@@ -60,7 +75,7 @@ def canonical(entity: Column) -> Column:
     separators in numbers or the title of a name."""
     number = entity.rlike(f"^(?:{PHONE}|{CARD}|{SOCIAL})$")
     return F.when(number, F.regexp_replace(entity, "[^0-9]", "")).otherwise(
-        F.lower(F.regexp_replace(entity, rf"^(?:{HE}|{SHE}|{ANY})\.? ", "")))
+        F.lower(F.regexp_replace(entity, rf"^(?:(?:{HE}|{SHE}|{ANY})\.? |{LABEL})", "")))
 
 
 def scramble(text: Column, seed: Column, key: str, hexadecimal: bool = False) -> Column:
@@ -113,9 +128,13 @@ def surrogate(entity: Column, tries: Column, key: str) -> Column:
     host = F.concat(F.lit("@mail"), (draw(key, F.lower(F.substring_index(entity, "@", -1))) % 10 ** 9).cast("string"),
                     F.lit(".example.net"))
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (1 + draw(key, seed, i) % 254).cast("string")), ".")
-    return (F.when(entity.contains("@"), F.concat(scramble(F.substring_index(entity, "@", 1), seed, key), host))
+    bare = F.regexp_replace(entity, f"^{LABEL}", "")
+    head = F.regexp_extract(entity, f"^(?:{LABEL})?(?:{PREFIX})?", 0)
+    return (F.when(bare.rlike(f"^{SECRET}$"), F.concat(F.regexp_extract(entity, f"^(?:{LABEL})?", 0), scramble(bare, seed, key, hexadecimal=True)))
+            .when(entity.rlike(f"^{KEY}$"), F.concat(head, scramble(F.regexp_replace(bare, f"^(?:{PREFIX})", ""), seed, key)))
+            .when(entity.contains("@"), F.concat(scramble(F.substring_index(entity, "@", 1), seed, key), host))
             .when(entity.rlike(f"^{IP}$"), octets)
-            .when(entity.rlike(f"^{SECRET}$"), scramble(entity, seed, key, hexadecimal=True))
+            .when(entity.rlike(f"^{IPV6}$"), scramble(entity, seed, key, hexadecimal=True))
             .otherwise(scramble(entity, seed, key)))
 
 

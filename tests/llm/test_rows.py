@@ -99,6 +99,17 @@ def test_names_keep_their_words_apart_and_together(texts):
     assert new[5000][1:] == new[5001][1:] and new[5002][1] == new[5000][2] and new[5000][1].endswith("na")
 
 
+def test_formats_of_personal_data(texts):
+    # Numbers and keys are made up for the test.
+    private = ["06 12 34 56 78", "+49 30 1234567", "0171 2345678", "030/1234567", "612 345 678", "2125550147", "+33 6 12 34 56 78", "3782 822463 10005",
+               "378282246310005", "2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "AKIA" + "Q7ZX" * 4, "ghp_" + "a1B2c3" * 6, "password: hunter2hunter2"]
+    clean = ["1700000000", "12:30:45", "2024-05-17", "3.1415926535", "1 234 567", "800 000 000", "std::add", "version 10.2.1", "the token is new", "sk-learn", "978-3-16-148410-0"]
+    rows = {r.doc_id: r.text for r in replace_entities(texts(list(enumerate(f"See {x} now." for x in private + clean))), "key").collect()}
+    kept = [x for i, x in enumerate(private + clean) if rows[i] == f"See {x} now."]
+    assert kept == clean
+    assert rows[11].startswith("See AKIA") and rows[12].startswith("See ghp_") and rows[13].startswith("See password: ")
+
+
 def test_tool_calls_are_linked_in_order(texts):
     calls = texts([(1, "c", "add", '{"b":2, "a":1}', ["b"]), (1, "b", "add", '{"a":"x"}', ["a"]), (1, "a", "add", "{", []), (1, "a", "add", "{", []),
                    (2, "p", "no", "{}", ["q"]), (2, "q", "add", None, ["p"]), (1, None, "add", "{}", [])],
