@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.session import shared_root
@@ -100,19 +100,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     (conv_id, call_id, content), sorted: conv_id, step, call_id, part (0 call, 1
     result), answered, faults, message.
 
-    A result without its call is dropped and a call without result stays, marked as
-    not answered. Of several results with one id the least text counts; repeated
-    calls are kept once. Calls without id can't be linked and are dropped; those in
-    a circle come last, without a step."""
+    Nothing is dropped but exact repeats. A call without result is marked as not
+    answered, and so is a result without its call, which has the fault "no call".
+    Different calls, or different results, with one id all stay, with the fault
+    "repeated id". Calls in a circle, calls without id and results without a call
+    have no step and come last."""
     shared_root(calls.sparkSession)
-    calls = calls.dropna(subset=ID).groupBy(*ID).agg(F.min(F.struct("name", "arguments", "needs")).alias("c")).select(*ID, "c.*").checkpoint()
-    results = results.dropna(subset=ID).groupBy(*ID).agg(
-        F.min("content").alias("content"), F.lit(True).alias("answered"))
-    linked = (calls.join(order_steps(calls), ID, "left").join(results.hint("shuffle_hash"), ID, "left")
-              .withColumn("answered", F.coalesce("answered", F.lit(False))))
-    asked = linked.withColumn("m", call_message(schemas)).select(
-        "conv_id", "step", "call_id", F.lit(0).alias("part"), "answered", "m.faults", "m.message")
-    told = linked.where("answered").select(
-        "conv_id", "step", "call_id", F.lit(1).alias("part"), "answered",
-        F.array().cast("array<string>").alias("faults"), result_message().alias("message"))
-    return asked.unionByName(told).orderBy("conv_id", F.col("step").asc_nulls_last(), "call_id", "part")
+    same = Window.partitionBy(*ID)
+    repeated = F.when((F.count(F.lit(1)).over(same) > 1) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(), "repeated id")
+    calls = calls.select(*ID, "name", "arguments", "needs").distinct().checkpoint()
+    results = results.select(*ID, "content").distinct().checkpoint()
+    steps = order_steps(calls.dropna(subset=ID)).checkpoint()
+    known = calls.select(*ID).dropna().distinct().join(steps, ID, "left").withColumn("answered", F.lit(True))
+    answers = results.select(*ID).dropna().distinct().withColumn("answered", F.lit(True))
+    answered = F.coalesce("answered", F.lit(False)).alias("answered")
+    asked = (calls.withColumn("repeated", repeated).join(steps, ID, "left").join(answers, ID, "left")
+             .withColumn("m", call_message(schemas)).select(
+                 "conv_id", "step", "call_id", F.lit(0).alias("part"), answered,
+                 F.concat("m.faults", F.array_compact(F.array("repeated"))).alias("faults"), "m.message"))
+    told = results.withColumn("repeated", repeated).join(known, ID, "left").select(
+        "conv_id", "step", "call_id", F.lit(1).alias("part"), answered,
+        F.array_compact(F.array(F.when(F.col("answered").isNull(), "no call"), "repeated")).alias("faults"), result_message().alias("message"))
+    return asked.unionByName(told).orderBy("conv_id", F.col("step").asc_nulls_last(), "call_id", "part", "message")

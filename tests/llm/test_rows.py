@@ -118,10 +118,14 @@ def test_tool_calls_are_linked_in_order(texts):
     schema = {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}
     rows = link_tool_calls(calls, results, {"add": schema}).collect()
     assert [(r.call_id, r.step, r.part, r.answered) for r in rows] == [
-        ("a", 0, 0, True), ("a", 0, 1, True), ("b", 1, 0, False), ("c", 2, 0, True), ("c", 2, 1, True), ("p", None, 0, False), ("q", None, 0, False)]
-    assert [r.faults for r in rows if r.part == 0] == [["not JSON"], ["$.a: not of type integer"], [], ["unknown tool"], ["not JSON"]]
-    assert rows[3].message == '{"role":"assistant","tool_call":{"arguments":{"a":1,"b":2},"id":"c","name":"add"}}'
+        ("a", 0, 0, True), ("a", 0, 1, True), ("a", 0, 1, True), ("b", 1, 0, False), ("c", 2, 0, True), ("c", 2, 1, True),
+        (None, None, 0, False), ("lost", None, 1, False), ("p", None, 0, False), ("q", None, 0, False)]
+    assert [r.faults for r in rows if r.part == 0] == [["not JSON"], ["$.a: not of type integer"], [], ["$.a: missing"], ["unknown tool"], ["not JSON"]]
+    assert [r.faults for r in rows if r.part == 1] == [["repeated id"], ["repeated id"], [], ["no call"]]
+    assert rows[4].message == '{"role":"assistant","tool_call":{"arguments":{"a":1,"b":2},"id":"c","name":"add"}}'
     assert json.loads(rows[1].message) == {"role": "tool", "tool_call_id": "a", "content": "z"}
+    twice = texts([(1, "a", "add", '{"a":1}', []), (1, "a", "add", '{"a":2}', [])], calls.schema)
+    assert [r.faults for r in link_tool_calls(twice, results.limit(0), {"add": schema}).collect()] == [["repeated id"]] * 2
     assert faults([1, True], {"items": {"type": "integer"}}) == ["$[1]: not of type integer"]
 
 
