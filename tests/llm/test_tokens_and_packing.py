@@ -25,6 +25,17 @@ def test_words_encode_like_whole_texts():
         assert ids + end == expected(text).tobytes(), text
 
 
+def test_letters_that_change_with_case_encode_like_whole_texts():
+    rng = random.Random(2)
+    letters = [chr(c) for c in range(0x80, 0x1F000) if chr(c).isalpha() and chr(c).lower() != chr(c)]
+    letters += [c for c in letters if len(c.lower()) > 1] * 500
+    words = ["BİLGİSİ.", "TARİHİ,", "(İ)"] + ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 5))) + rng.choice(".,;:!?)\" ") for _ in range(3000)]
+    rows = [" ".join(words[i:i + 3]) for i in range(0, len(words), 3)]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for text, ids in zip(rows, encoder(default_tokenizer()).encode(rows)):
+        assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), text
+
+
 def test_token_files_give_back_every_document(spark, texts, tmp_path):
     order = list(range(len(ODD)))
     random.Random(1).shuffle(order)
