@@ -112,13 +112,15 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     return Backfill(validated=validated, staged=staged, loaded=loaded, dimension=dimension, replaced=replaced)
 
 
-def write_backfill(wh: Warehouse, b: Backfill, months: list[tuple[str, str]]) -> None:
+def write_backfill(wh: Warehouse, b: Backfill, months: list[tuple[str, str]],
+                   dimension: DataFrame | None = None) -> None:
     """Store all outputs of a backfill; each of ``months`` is replaced or cleared
-    (the five areas are independent and written concurrently)."""
+    (the five areas are independent and written concurrently). ``dimension`` stands in
+    for the whole one where some of its rows are stored already."""
     write_areas(wh, {
         "bad_data": b.validated.where(~F.col("accepted")).select(
             *KEYS, "file_id", "line_no", "line", "failed_rule"),
-        "dim": b.dimension.select(*KEYS, *DIMENSION_COLUMNS),
+        "dim": (b.dimension if dimension is None else dimension).select(*KEYS, *DIMENSION_COLUMNS),
         "fact": b.staged.select(*KEYS, *FACT_COLUMNS),
         "mart": b.marts().select(*KEYS, *MART_COLUMNS),
         "stats": staging_statistics(b.staged),

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from feedmart.functions import trim_blanks
 from feedmart.operators.delivery import content_of, current_content
 from feedmart.operators.feeds import apply_rule, stage_columns, validate
-from feedmart.plans.base import current_staged, current_validated, delivered_months, tables
+from feedmart.operators.sizing import bounded_broadcast
+from feedmart.plans.base import (
+    LineCount, check_complete, current_staged, current_validated, delivered_months, tables)
 from feedmart.plans.sql_base import CURRENT_CTE, STAGED_CURRENT_WITH, gate_cte, trim_sql
 from feedmart.session import new_run_dir
-from feedmart.sources.warehouse import Warehouse, write_areas
+from feedmart.sources.warehouse import Warehouse
 
 
 def select_current_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +61,24 @@ def quarantine_rejects(spark: SparkSession, folder: str,
     returns kept) under ``bad_data_text`` and, with file, line number and
     first failed rule, under ``bad_data``. Every delivered client-month gets
     its leaves replaced, so a rerun with no rejects, or no lines, clears them.
+
+    The feed is gated once: the text lines are written from the rows just stored. The
+    job raises if the gate judged more or fewer lines than were received.
     """
     t = tables(spark, folder)
     wh = Warehouse(spark, warehouse or new_run_dir(spark, "warehouse"))
-    rejected = current_validated(t).where(~F.col("accepted")).select(
-        "client_code", "period", "file_id", "line_no", "line", "failed_rule")
-    write_areas(wh, {"bad_data_text": rejected.select("client_code", "period",
-                                                      F.col("line").alias("value")),
-                     "bad_data": rejected}, delivered_months(t))
-    return wh.read("bad_data").select("client_code", "period", "file_id", "line_no", "line",
-                                      "failed_rule")
+    months, received, judged = delivered_months(t), LineCount(), LineCount()
+    validated = t.validated if t.validated is not None else judged.watch(
+        validate(received.watch(current_content(t.lines, t.files)), t.clients))
+    wh.write_partitions(validated.where(~F.col("accepted")).select(
+        "client_code", "period", "file_id", "line_no", "line", "failed_rule"), "bad_data", months)
+    if t.validated is None:
+        check_complete(received, judged)
+    stored = wh.read("bad_data")
+    mine = bounded_broadcast(t.files.select("client_code", "period").distinct())
+    wh.write_partitions(stored.join(mine, ["client_code", "period"], "left_semi")
+                        .select("client_code", "period", F.col("line").alias("value")), "bad_data_text", months)
+    return stored.select("client_code", "period", "file_id", "line_no", "line", "failed_rule")
 
 
 QUARANTINE_REJECTS_SQL = "WITH " + CURRENT_CTE + gate_cte("current_content") + """

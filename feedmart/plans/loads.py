@@ -25,7 +25,7 @@ from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUM
                                      new_customers, project_customers, project_facts,
                                      staging_statistics)
 from feedmart.plans.base import (
-    check_client_code, check_period, current_staged, default_client_period, delivered_months, tables)
+    LineCount, check_client_code, check_complete, check_period, current_staged, default_client_period, delivered_months, tables)
 from feedmart.plans.sql_base import SNAPSHOT_CTE, STAGED_CURRENT_WITH
 from feedmart.session import new_run_dir
 from feedmart.sources.dimension import parse_stored_customers
@@ -149,13 +149,16 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
     its leaf as a whole. Any failure raises.
     """
     _check_registered(t, targets)
-    content = targets.restrict(current_content(t.lines, t.files), spark)
+    received, gated = LineCount(), LineCount()
+    content = received.watch(targets.restrict(current_content(t.lines, t.files), spark))
     # Gate and stage once; keep what the five writes need (not the split
     # fields), spilling to disk when a client-month outgrows memory.
-    judged = (stage_columns(validate(content, t.clients), t.regions, t.outlets)
+    judged = (gated.watch(stage_columns(validate(content, t.clients), t.regions, t.outlets))
               .select(*STAGED_COLUMNS, "line", "accepted", "failed_rule")
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        judged.count()  # fills the cache; nothing is written yet
+        check_complete(received, gated)
         rejected = judged.where(~F.col("accepted")).select(
             "client_code", "period", "file_id", "line_no", "line", "failed_rule")
         _write(wh, rejected, "bad_data", targets)

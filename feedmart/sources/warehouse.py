@@ -85,6 +85,12 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return condition() == "PATH_NOT_FOUND"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 class Warehouse:
     """Partitioned storage of quarantine, dimension, facts, mart and statistics."""
 
@@ -136,7 +142,7 @@ class Warehouse:
         leaf is emptied with its own leaf write, so an empty result still
         clears what an earlier run stored.
         """
-        stale = set(targets) & self.existing_leaves(area) if targets else set()
+        before = self._leaf_files(area) if targets else {}
         # REBALANCE groups rows by leaf so each leaf gets few files, while
         # adaptive execution still splits a hot client-month across tasks.
         writer = (df.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
@@ -145,24 +151,28 @@ class Warehouse:
             writer.text(self.area_path(area))
         else:
             writer.parquet(self.area_path(area))
-        if stale:  # only a rerun finds leaves that it may have to clear
-            present = {(r[0], r[1]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}
+        stale = [leaf for leaf in set(targets or ()) if leaf in before]
+        if stale:  # a leaf that got rows has new files only
+            after = self._leaf_files(area)
             empty = self.spark.createDataFrame([], df.schema)
-            for client, period in sorted(stale - present):
+            for client, period in sorted(leaf for leaf in stale if before[leaf] & after.get(leaf, set())):
                 self.write_leaf(empty, area, client, period)
 
-    def existing_leaves(self, area: str) -> set[tuple[str, str]]:
-        """(client, period) leaves present in an area, from one listing."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.area_path(area)}/client_code=*/period=*")
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern) or []
-        leaves = set()
-        for status in found:
+    def _leaf_files(self, area: str) -> dict[tuple[str, str], set[str]]:
+        """Names of the data files of every (client, period) leaf of an area, from one listing."""
+        leaves: dict[tuple[str, str], set[str]] = {}
+        fs, pattern = hadoop_path(self.spark, f"{self.area_path(area)}/client_code=*/period=*/part-*")
+        for status in fs.globStatus(pattern) or []:
             path = status.getPath()
-            leaves.add((path.getParent().getName().split("=", 1)[1], path.getName().split("=", 1)[1]))
+            leaf = path.getParent()
+            key = (leaf.getParent().getName().split("=", 1)[1], leaf.getName().split("=", 1)[1])
+            leaves.setdefault(key, set()).add(path.getName())
         return leaves
 
+    def existing_leaves(self, area: str) -> set[tuple[str, str]]:
+        """(client, period) leaves that an area stores."""
+        return set(self._leaf_files(area))
+
     def loaded_files(self) -> DataFrame:
         """Ids of the file versions that finished catch-up loads logged."""
         try:
