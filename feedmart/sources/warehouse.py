@@ -61,6 +61,15 @@ SHIFT_SCHEMA = T.StructType([
     T.StructField("orders_shift", T.DoubleType()),
     T.StructField("payment_shift", T.DoubleType()),
 ])
+MART_CHANGE_SCHEMA = T.StructType([
+    T.StructField("cust_id", T.StringType()),
+    T.StructField("reg_date", T.DateType()),
+    T.StructField("region_id", T.IntegerType()),
+    T.StructField("orders_cnt", T.IntegerType()),
+    T.StructField("payment_sum", T.DoubleType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("copies", T.LongType()),
+])
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 # Area name -> row schema (without the partition columns).
@@ -69,6 +78,7 @@ AREAS = {
     "dim": CUSTOMER_SCHEMA,
     "fact": FACT_SCHEMA,
     "mart": MART_SCHEMA,
+    "mart_changes": MART_CHANGE_SCHEMA,
     "stats": STATS_SCHEMA,
     "stats_shift": SHIFT_SCHEMA,
 }
@@ -173,18 +183,25 @@ class Warehouse:
         """(client, period) leaves that an area stores."""
         return set(self._leaf_files(area))
 
-    def loaded_files(self) -> DataFrame:
-        """Ids of the file versions that finished catch-up loads logged."""
+    def read_log(self, name: str, schema: str) -> DataFrame:
+        """Rows that jobs have added to a log of this warehouse."""
         try:
-            return self.spark.read.schema("file_id long").parquet(self.area_path("loaded_files"))
+            return self.spark.read.schema(schema).parquet(self.area_path(name))
         except AnalysisException as error:
             if not _is_missing_path(error):
                 raise
-            return self.spark.createDataFrame([], "file_id long")
+            return self.spark.createDataFrame([], schema)
+
+    def add_to_log(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.area_path(name))
+
+    def loaded_files(self) -> DataFrame:
+        """Ids of the file versions that finished catch-up loads logged."""
+        return self.read_log("loaded_files", "file_id long")
 
     def log_loaded_files(self, files: DataFrame) -> None:
         """Add the ids of ``files`` to the log."""
-        files.select("file_id").coalesce(1).write.mode("append").parquet(self.area_path("loaded_files"))
+        self.add_to_log("loaded_files", files.select("file_id").coalesce(1))
 
     def seed_dimension(self, stored: DataFrame) -> None:
         """Store parsed dimension rows under their own client and period."""
