@@ -11,6 +11,7 @@ that a surname stays the same with and without a given name.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from feedmart.llm.batches import read_documents
 from feedmart.session import shared_root
 
+#: Characters of an entity that are replaced at a time.
+BLOCK = 64
 #: Texts that joining may send to every task to look up second tries.
 BROADCAST_TEXTS = 100_000
 HE, SHE, ANY = "Mr|Herr|Señor|Sr|Monsieur|г-н|господин", "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа|госпожа", "Dr|Prof"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+#: The host is one run of characters, not a repeated group: long ones would overflow the stack.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?=[\p{L}\p{N}-]++\.[\p{L}\p{N}-])[\p{L}\p{N}.-]+(?<!\.)"
 NAME = rf"(?<![\p{{L}}])(?:{HE}|{SHE}|{ANY})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 IP = rf"(?<![\p{{N}}.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[\p{{N}}])"
 HEX = "[0-9A-Fa-f]{1,4}"
@@ -79,7 +83,14 @@ def canonical(entity: Column) -> Column:
 
 
 def scramble(text: Column, seed: Column, key: str, hexadecimal: bool = False) -> Column:
-    """Every letter and digit replaced by one of its kind; anything else stays."""
+    """Every letter and digit replaced by one of its kind; anything else stays. Long texts are
+    replaced in blocks, so that the work grows with their length."""
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.array_join(F.transform(blocks, lambda block, k: scramble_block(
+        block, F.when(k == 0, seed).otherwise(F.concat_ws(" ", seed, k.cast("string"))), key, hexadecimal)), "")
+
+
+def scramble_block(text: Column, seed: Column, key: str, hexadecimal: bool) -> Column:
     def swap(letter: Column, i: Column) -> Column:
         before = F.regexp_replace(F.substring(text, F.lit(1), i), r"[^\p{L}\p{N}]", "")
         i, case = F.length(before), None  # separators don't count
@@ -218,6 +229,7 @@ def replace_entities(documents: DataFrame, key: str, column: str = "text") -> Da
     return rows.select(*[new.alias(n) if n == column else F.col("document")[n].alias(n) for n in names])
 
 
-def protect_corpus(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """All documents of a folder with their personal data replaced."""
-    return replace_entities(read_documents(spark, folder), key)
+def protect_corpus(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents of a folder with their personal data replaced. Without a key, one is
+    drawn that nobody gets to know; then no other run gives the same surrogates."""
+    return replace_entities(read_documents(spark, folder), key or secrets.token_hex(32))

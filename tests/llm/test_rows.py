@@ -77,6 +77,15 @@ def test_surrogates_keep_format_and_coreference(texts):
     assert replace_entities(texts(rows[:1]), "other key").first().text != first
 
 
+def test_very_long_entities(texts):
+    # Made-up addresses and keys, far longer than real ones.
+    rows = [(1, "Mail me@" + "a." * 20000 + "com now."), (2, "Key " + "0a1B" * 10000 + " ends."), (3, "me@x.example.com. Then"), (4, "")]
+    new = {r.doc_id: r.text for r in replace_entities(texts(rows), "key").collect()}
+    assert "a.a." not in new[1] and new[1].endswith(" now.") and len(new[2]) == len(rows[1][1]) and "0a1B0a1B" not in new[2]
+    assert new[3].endswith(".example.net. Then") and new[4] == ""
+    assert replace_entities(texts([]), "key").count() == 0
+
+
 def test_colliding_surrogates_try_again(texts):
     # Few names of two letters are possible, so many collide at first.
     names = texts([(f"{a}{b}@x.example.com",) for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijkl"], "entity string")
