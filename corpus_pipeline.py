@@ -6,6 +6,8 @@ Parquet before the next one reads it.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents whose language is certain; it becomes their ``lang``. Those without
     letters, or that two languages fit equally well, go."""
     bound_batches(spark)
-    predicted = docs.withColumn("found", predict_language("text", fit_dictionaries(docs)))
-    return (predicted.where("not found.rejected").withColumn("lang", F.col("found.lang_pred"))
-            .select(*docs.columns))
+    predicted = docs.select(F.struct("*").alias("document"), predict_language("text", fit_dictionaries(docs)).alias("found"))
+    return (predicted.where("not found.rejected")
+            .select(*[F.col("found.lang_pred").alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def protect_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Personal data replaced by surrogates; ``n_chars`` follows the new text."""
-    return replace_entities(docs, "change this key").withColumn("n_chars", F.length("text").cast("long"))
+    """Personal data replaced by surrogates; ``n_chars`` follows the new text. The key is
+    drawn anew and not kept."""
+    return replace_entities(docs, secrets.token_hex(32)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
