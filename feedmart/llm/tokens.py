@@ -18,8 +18,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Id appended to every document.
 END_ID = 1
-#: Words kept per process before the cache starts afresh: about 270 bytes each, so 40 MB.
-CACHE_WORDS = 150_000
+#: Words kept per process before the cache starts afresh: with their parts about 270 bytes
+#: each, so 80 MB.
+CACHE_WORDS = 300_000
 #: Texts whose unseen words are encoded together.
 GROUP = 200
 #: Letters with ordinary punctuation around them: encoded as separate parts.
@@ -54,6 +55,7 @@ class WordEncoder:
         self.plain_letters = self.by_part and self._encode_all(self.letters, LETTERS) == [
             self._whole(w) for w in LETTERS]
         self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -69,22 +71,25 @@ class WordEncoder:
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def _learn(self, words: list[bytes]) -> None:
-        split, encoded = {}, {}
+        if len(self.parts) > CACHE_WORDS:
+            self.parts.clear()
+        split = {}
         for word in words:
             text = word.decode()
             # A final sigma depends on what follows; a letter whose small form is longer (İ)
             # ends in a combining mark, which joins the punctuation behind it.
             match = AFFIXED.fullmatch(text) if self.by_part and "Σ" not in text and len(text.lower()) == len(text) else None
             split[word] = [p.lower() for p in match.groups() if p] if match else [text]
+        unseen = [p for p in {p for parts in split.values() for p in parts} if p not in self.parts]
         plain, other = [], []
-        for part in {p for parts in split.values() for p in parts}:
+        for part in unseen:
             simple = self.plain_letters and part.isalpha() and unicodedata.is_normalized("NFC", part)
             (plain if simple and part == part.lower() else other).append(part)
         for tokenizer, parts in ((self.letters, plain), (self.tokenizer, other)):
             if parts:
-                encoded.update(zip(parts, self._encode_all(tokenizer, parts)))
+                self.parts.update(zip(parts, self._encode_all(tokenizer, parts)))
         for word, parts in split.items():
-            self.words[word] = b"".join([encoded[p] for p in parts])
+            self.words[word] = b"".join([self.parts[p] for p in parts])
 
     def _split(self, text: str) -> list[bytes]:
         raw = text.encode()
