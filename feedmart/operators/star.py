@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import days_between, month_start
+from feedmart.operators.skew import deal_and_copy
 
 DIMENSION_COLUMNS = ["cust_id", "reg_date", "region_id"]
 FACT_COLUMNS = ["cust_id", "orders_cnt", "payment_sum"]
@@ -43,23 +44,16 @@ def merge_dimension(history: DataFrame, current: DataFrame,
     return history.select(*cols).unionByName(delta.select(*cols)), delta
 
 
-#: The empty key (a missing e-mail) recurs on many stored rows and many facts of
-#: every month; its stored rows are spread over so many join partitions.
-EMPTY_KEY_PARTS = 64
-
-
-def pair_facts(customers: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pair_facts(customers: DataFrame, facts: DataFrame, keys: Sequence[str] = (),
+               counted: DataFrame | None = None) -> DataFrame:
     """``customers`` (alias c) left-joined to the ``facts`` (alias f) of the same key.
 
-    All rows of the empty key would meet in one task. Its stored rows are dealt
-    over parts by their date and region, and its facts are copied to each part,
-    so every pair still arises exactly once.
+    All rows of a key would meet in one task. The empty key (a missing e-mail) and any
+    other that holds very many stored rows is dealt over several tasks, and its facts are
+    copied to each, so every pair still arises exactly once. Such keys are looked for in
+    ``counted`` (default: ``customers``).
     """
-    empty = F.col("cust_id") == ""
-    spread = F.pmod(F.xxhash64("reg_date", "region_id"), F.lit(EMPTY_KEY_PARTS)).cast("int")
-    dealt = customers.withColumn("_part", F.when(empty, spread).otherwise(0))
-    copies = F.when(empty, F.sequence(F.lit(0), F.lit(EMPTY_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
-    copied = facts.select("*", F.explode(copies).alias("_part"))
+    dealt, copied = deal_and_copy(customers, facts, [*keys, "cust_id"], counted=counted)
     return dealt.alias("c").join(copied.alias("f"), [*keys, "cust_id", "_part"], "left")
 
 

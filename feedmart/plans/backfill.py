@@ -66,7 +66,9 @@ class Backfill:
         the row found a fact."""
         expanded = self.spans().join(bounded_broadcast(self.loaded), "client_code").where(SEEN)
         facts = self.staged.select(*KEYS, *FACT_COLUMNS).withColumn("active", F.lit(True))
-        return pair_facts(expanded, facts, KEYS).select(
+        # A key with many stored rows had as many staged ones, which are at hand.
+        hot = self.staged.select("client_code", "cust_id")
+        return pair_facts(expanded, facts, KEYS, counted=hot).select(
             *KEYS, "cust_id",
             F.coalesce("f.orders_cnt", F.lit(0)).alias("orders_cnt"),
             F.coalesce("f.payment_sum", F.lit(0.0)).alias("payment_sum"),

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,11 +89,6 @@ def _with_partitions(schema: T.StructType) -> T.StructType:
                                                for c in PARTITION_COLUMNS])
 
 
-def _is_missing_path(error: AnalysisException) -> bool:
-    condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass")
-    return condition() == "PATH_NOT_FOUND"
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """The file system of a path, and the path as that file system takes it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -122,16 +116,15 @@ class Warehouse:
         schema = _with_partitions(TEXT_SCHEMA if area in TEXT_AREAS else AREAS[area])
         base = self.area_path(area)
         path = base if client is None else f"{base}/client_code={client}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        try:
-            df = reader.text(path, lineSep="\n") if area in TEXT_AREAS else reader.parquet(path)
-            if not df.inputFiles():
-                return self.spark.createDataFrame([], schema)
-        except AnalysisException as error:
-            if not _is_missing_path(error):
-                raise
+        if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return df
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        df = reader.text(path, lineSep="\n") if area in TEXT_AREAS else reader.parquet(path)
+        return df if df.inputFiles() else self.spark.createDataFrame([], schema)
+
+    def _exists(self, path: str) -> bool:
+        fs, found = hadoop_path(self.spark, path)
+        return fs.exists(found)
 
     # ----- writes
     def write_leaf(self, df: DataFrame, area: str, client: str, period: str) -> None:
@@ -185,12 +178,8 @@ class Warehouse:
 
     def read_log(self, name: str, schema: str) -> DataFrame:
         """Rows that jobs have added to a log of this warehouse."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.area_path(name))
-        except AnalysisException as error:
-            if not _is_missing_path(error):
-                raise
-            return self.spark.createDataFrame([], schema)
+        path = self.area_path(name)
+        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
 
     def add_to_log(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.area_path(name))
