@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
@@ -59,21 +59,18 @@ def kept(rows: DataFrame) -> DataFrame:
 
 
 class LineCount:
-    """Counts the rows that pass a point of a job, in the pass that the job makes anyway."""
+    """Remembers the rows at a point of a job, to be counted; that reads no line's text."""
 
     def watch(self, rows: DataFrame) -> DataFrame:
-        self.rows, self.seen = rows, Observation()
-        return rows.observe(self.seen, F.count(F.lit(1)).alias("rows"))
-
-    @property
-    def count(self) -> int:
-        return self.seen.get.get("rows") or 0
+        self.rows = rows
+        return rows
 
 
 def check_complete(received: LineCount, judged: LineCount) -> None:
     """Raise if the gate lost or repeated lines, as a client that is registered twice would
-    make it do. Tasks that ran again may count twice, so a difference is counted anew."""
-    if received.count != judged.count and (n := received.rows.count()) != (m := judged.rows.count()):
+    make it do."""
+    n, m = received.rows.count(), judged.rows.count()
+    if n != m:
         raise ValueError(f"{n} lines were received, but {m} were accepted or rejected")
 
 

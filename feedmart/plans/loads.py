@@ -153,11 +153,11 @@ def load(spark: SparkSession, t: FeedTables, wh: Warehouse, targets: LoadTargets
     content = received.watch(targets.restrict(current_content(t.lines, t.files), spark))
     # Gate and stage once; keep what the five writes need (not the split
     # fields), spilling to disk when a client-month outgrows memory.
-    judged = (gated.watch(stage_columns(validate(content, t.clients), t.regions, t.outlets))
+    judged = (stage_columns(validate(content, t.clients), t.regions, t.outlets)
               .select(*STAGED_COLUMNS, "line", "accepted", "failed_rule")
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        judged.count()  # fills the cache; nothing is written yet
+        gated.watch(judged)  # counting fills the cache; nothing is written yet
         check_complete(received, gated)
         rejected = judged.where(~F.col("accepted")).select(
             "client_code", "period", "file_id", "line_no", "line", "failed_rule")
