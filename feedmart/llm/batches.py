@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Rows per Arrow batch: a thousand whole texts fit a Python worker's memory
@@ -20,3 +22,10 @@ def bound_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
+
+
+def delete_old_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of checkpointed steps. It does so once their
+    plans are collected, which Python objects that wait for collection themselves prevent."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -127,6 +127,18 @@ def test_passage_whose_parts_occur_apart_in_earlier_documents(texts):
     assert all((r.first_word, r.n_words, r.source_word, r.identity) == (30, 80, 30, 1.0) for r in found.values())
 
 
+def test_groups_tell_every_pair_of_documents_with_a_passage(texts):
+    rng = random.Random(14)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    passages = {"a": fresh(60), "b": fresh(90), "c": fresh(70)}
+    held = {1: "a", 2: "ab", 3: "b", 4: "a", 5: "cb", 6: "a", 7: "c", 8: "ba", 9: "", 10: "b"}
+    rows = [(i, " ".join(sum((fresh(30) + passages[p] for p in names), []) + fresh(30))) for i, names in held.items()]
+    groups = {}
+    for r in find_passages(texts(rows)).collect():
+        groups.setdefault((r.group_doc, r.group_word), set()).update((r.doc_id, r.source_id))
+    assert groups == {(1, 30): {1, 2, 4, 6, 8}, (2, 120): {2, 3, 5, 8, 10}, (5, 30): {5, 7}}
+
+
 def test_recall_of_edited_passages(texts):
     rng = random.Random(13)
     fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
