@@ -21,7 +21,7 @@ from feedmart.operators.feeds import stage, stage_columns, validate
 from feedmart.plans.sql_base import STAGED_CURRENT_WITH, gate_cte, stage_cte
 from feedmart.session import new_run_dir
 from feedmart.sources.tables import read_table
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Warehouse, hadoop_path
 
 BATCH = "batch_id"
 
@@ -43,8 +43,12 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
-def table_source(folder: str) -> StreamSource:
-    """The ``feed_lines`` table of a folder of Parquet tables, read as a stream."""
+def table_source(spark: SparkSession, folder: str) -> StreamSource:
+    """The ``feed_lines`` table of a folder of Parquet tables, read as a stream. The
+    table is one file or a folder of part files."""
+    table = f"{folder.rstrip('/')}/feed_lines.parquet"
+    if _is_folder(spark, table):
+        return StreamSource(table)
     return StreamSource(folder, glob="feed_lines.parquet")
 
 
@@ -93,9 +97,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def _line_schema(spark: SparkSession, folder: str):
@@ -129,7 +137,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str, output: str | None = No
     the staged rows stored so far."""
     output = output or new_run_dir(spark, "stream-ingest")
     schema = _line_schema(spark, folder)
-    ingest_stream(spark, table_source(folder), Lookups(spark, folder), schema, output)
+    ingest_stream(spark, table_source(spark, folder), Lookups(spark, folder), schema, output)
     staged = spark.read.parquet(f"{output}/staged")
     return staged.select(*INGEST_COLUMNS)
 
@@ -160,7 +168,7 @@ def stream_reject_counts(spark: SparkSession, folder: str, output: str | None =
     """Received and rejected feed lines per client and UTC arrival day, kept
     up to date by a stream; late files are counted on the day they arrived."""
     output = output or new_run_dir(spark, "stream-rejects")
-    reject_count_stream(spark, table_source(folder), Lookups(spark, folder),
+    reject_count_stream(spark, table_source(spark, folder), Lookups(spark, folder),
                         _line_schema(spark, folder), output)
     return reject_counts(spark, output)
 
@@ -214,7 +222,7 @@ def new_customer_stream(spark: SparkSession, source: StreamSource, lookups: Look
 def stream_new_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer key with its first accepted line, in whatever order files come."""
     output = output or new_run_dir(spark, "stream-new-customers")
-    new_customer_stream(spark, table_source(folder), Lookups(spark, folder),
+    new_customer_stream(spark, table_source(spark, folder), Lookups(spark, folder),
                         _line_schema(spark, folder), output)
     return new_customers_so_far(spark, output)
 
@@ -288,7 +296,7 @@ def stream_monthly_kpis(spark: SparkSession, folder: str, output: str | None = N
     """Per-client monthly totals over current content, maintained by a stream
     in which each new file version replaces the earlier ones."""
     output = output or new_run_dir(spark, "stream-kpis")
-    monthly_kpi_stream(spark, table_source(folder), Lookups(spark, folder),
+    monthly_kpi_stream(spark, table_source(spark, folder), Lookups(spark, folder),
                        _line_schema(spark, folder), output)
     return monthly_kpis(spark, output)
 

@@ -119,6 +119,26 @@ def test_monthly_totals_follow_corrections(spark, sf0001, tmp_path):
         assert got[k][:3] == (a, c, o) and abs(got[k][3] - p) < 1e-6, k
 
 
+def _table_of_parts(spark, folder, target):
+    """The tables of ``folder`` with the feed lines stored as a folder of part files."""
+    for name in ("feed_files", "feed_clients", "region_lov", "outlet_regions"):
+        os.symlink(f"{folder}/{name}.parquet", target / f"{name}.parquet")
+    spark.read.parquet(f"{folder}/feed_lines.parquet").repartition(3).write.parquet(str(target / "feed_lines.parquet"))
+    return str(target)
+
+
+def _same_rows_from_parts(spark, query, folder, target):
+    def rows(path):
+        return Counter(tuple(round(v, 4) if isinstance(v, float) else v for v in r)
+                       for r in query(spark, path).collect())
+    got = rows(_table_of_parts(spark, folder, target))
+    assert got and got == rows(folder)
+
+
+def test_ingest_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    _same_rows_from_parts(spark, ingest.stream_feed_ingest, sf0001, tmp_path)
+
+
 def test_scheduled_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "l"), str(tmp_path / "o")
     _landing(spark, sf0001, landing, upto=30)
