@@ -139,6 +139,10 @@ def test_ingest_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     _same_rows_from_parts(spark, ingest.stream_feed_ingest, sf0001, tmp_path)
 
 
+def test_new_customers_read_a_table_of_part_files(spark, sf0001, tmp_path):
+    _same_rows_from_parts(spark, ingest.stream_new_customers, sf0001, tmp_path)
+
+
 def test_scheduled_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "l"), str(tmp_path / "o")
     _landing(spark, sf0001, landing, upto=30)
