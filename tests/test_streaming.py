@@ -147,6 +147,10 @@ def test_monthly_totals_read_a_table_of_part_files(spark, sf0001, tmp_path):
     _same_rows_from_parts(spark, ingest.stream_monthly_kpis, sf0001, tmp_path)
 
 
+def test_reject_counts_read_a_table_of_part_files(spark, sf0001, tmp_path):
+    _same_rows_from_parts(spark, ingest.stream_reject_counts, sf0001, tmp_path)
+
+
 def test_scheduled_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
     landing, out = str(tmp_path / "l"), str(tmp_path / "o")
     _landing(spark, sf0001, landing, upto=30)
