@@ -127,3 +127,9 @@ def test_caller_rule_can_be_a_pandas_udf(spark):
     assert rules["Lark@Example.org,1,1456790399,12,77.70"] == "domain"
     assert rules["kit@example.org,2,1420070400,4,310.10"] is None
     assert rules["kit@example.org,2,1420o70400,4,310.10"] == "epoch"
+
+
+def test_staging_splits_each_line_once(spark):
+    t = FeedBuilder(spark).tables()
+    staged = stage(validate(t.lines, t.clients), t.regions, t.outlets)
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
