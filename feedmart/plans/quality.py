@@ -109,11 +109,15 @@ def customer_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys reported with more than one registration date or region across
     lines; the dimension keeps only the first loaded values."""
     staged = current_staged(tables(spark, folder))
+
+    def values(column: str) -> F.Column:
+        # A key has few dates, regions and months. Counting three columns' distinct values
+        # would turn every line into three rows.
+        return F.size(F.collect_set(column)).cast("bigint")
+
     return (staged.groupBy("client_code", "cust_id").agg(
-                F.count_distinct("reg_date").alias("reg_dates"),
-                F.count_distinct("region_id").alias("regions"),
-                F.min("period").alias("first_period"),
-                F.count_distinct("period").alias("periods"))
+                values("reg_date").alias("reg_dates"), values("region_id").alias("regions"),
+                F.min("period").alias("first_period"), values("period").alias("periods"))
             .where((F.col("reg_dates") > 1) | (F.col("regions") > 1)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import stage, validate
+from feedmart.plans.quality import customer_attribute_drift
 from tests.feeds import FeedBuilder
 
 # All rows are made up for the tests, e-mails on reserved example domains.
@@ -133,3 +134,13 @@ def test_staging_splits_each_line_once(spark):
     t = FeedBuilder(spark).tables()
     staged = stage(validate(t.lines, t.clients), t.regions, t.outlets)
     assert staged._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_attribute_drift_reads_each_line_as_one_row(spark):
+    """Counts of distinct values must not multiply the lines. The lines are made up."""
+    fb = FeedBuilder(spark)
+    fb.deliver("br", "2016-01", ["AB,1,Москва,2015-01-01,1,1.00", "AB,2,Москва,2015-01-01,1,1.00"])
+    fb.deliver("br", "2016-02", ["AB,1,Республика Коми,2015-01-02,1,1.00", "AB,2,Москва,2015-01-01,1,1.00"])
+    found = customer_attribute_drift(spark, fb.tables())
+    assert [tuple(r) for r in found.collect()] == [("br", "AB1", 2, 2, "2016-01", 2)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
