@@ -6,6 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedmart.operators.star import activity_mart, merge_dimension
+from feedmart.plans.backfill import plan_backfill
+from tests.feeds import FeedBuilder
 
 D = dt.date
 CUST = "cust_id string, reg_date date, region_id int"
@@ -41,3 +43,12 @@ def test_repeated_keys_multiply_mart_rows(spark):
     customers = spark.createDataFrame([("K", D(2016, 1, 1), 1)] * 3, CUST)
     facts = spark.createDataFrame([("K", 1, 1.0)] * 3, FACT)
     assert activity_mart(customers, facts, F.lit("2016-08")).count() == 9
+
+
+def test_backfilled_dimension_is_computed_once(spark):
+    """Its uses read stored rows instead of joining the staged lines again. The line is made up."""
+    fb = FeedBuilder(spark)
+    fb.deliver("br", "2016-01", ["AB,1,Москва,2015-01-01,1,1.00"])
+    dimension = plan_backfill(fb.tables()).dimension
+    assert "Join" not in dimension._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.cust_id for r in dimension.collect()] == ["AB1"]
