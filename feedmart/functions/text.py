@@ -21,7 +21,7 @@ def trim_blanks(c: Column | str) -> Column:
 
 def strip_trailing_commas(c: Column | str) -> Column:
     """Remove every comma at the end of the text."""
-    return F.regexp_replace(_col(c), r",+\z", "")
+    return F.rtrim(_col(c), F.lit(","))
 
 
 def split_fields(line: Column | str) -> Column:

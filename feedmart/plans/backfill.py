@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
-from feedmart.operators.feeds import STAGED_COLUMNS, validate, stage
+from feedmart.operators.feeds import STAGED_COLUMNS, stage_columns, validate
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import (DIMENSION_COLUMNS, FACT_COLUMNS, MART_COLUMNS, activity_mart,
                                      pair_facts, staging_statistics)
-from feedmart.plans.base import delivered_months, tables
+from feedmart.plans.base import delivered_months, month_number, tables
 from feedmart.plans.sql_base import CURRENT_CTE, SNAPSHOT_CTE, gate_cte, stage_cte
 from feedmart.session import new_run_dir, shared_root
 from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.tables import FeedTables
 from feedmart.sources.warehouse import Warehouse, write_areas
 
-KEYS = ["client_code", "period"]
+KEYS, CUSTOMER = ["client_code", "period"], ["client_code", "cust_id"]
 DIM_OUT = ["client_code", "period", "cust_id", "reg_date", "region_id"]
 
 
@@ -43,7 +43,7 @@ SEEN = "coalesce(seen_from <= period, true) and coalesce(period < seen_until, tr
 class Backfill:
     """The frames of a backfill over given content."""
 
-    validated: DataFrame   # gated lines of the loaded content
+    validated: DataFrame   # gated lines of the loaded content, the rejected ones with their text
     staged: DataFrame      # staged rows (the facts)
     loaded: DataFrame      # (client_code, period) pairs that were loaded
     dimension: DataFrame   # stored rows: DIM_OUT + from_increments
@@ -89,27 +89,25 @@ def plan_backfill(t: FeedTables, content: DataFrame | None = None) -> Backfill:
     else:
         content = current_content(t.lines, t.files) if content is None else content
         content = content.join(registered, "client_code", "left_semi")
-        validated = validate(content, t.clients)
-        # The staged rows feed the first-month search, the increments and
-        # every mart: materialise them once (reliable checkpoint in the shared
-        # folder) instead of scanning and gating the lines once per use.
-        staged = stage(validated, t.regions, t.outlets).checkpoint()
+        # Staged rows feed the first-month search, the increments and every mart, rejects the
+        # quarantine: lines are gated and staged once, for all of them (a reliable
+        # checkpoint in the shared folder), and only rejected ones keep their text.
+        validated = stage_columns(validate(content, t.clients), t.regions, t.outlets).select(
+            *STAGED_COLUMNS, "accepted", "failed_rule", F.when(~F.col("accepted"), F.col("line")).alias("line")).checkpoint()
+        staged = validated.where("accepted").select(*STAGED_COLUMNS)
     loaded = content.select(*KEYS).distinct().checkpoint()
     months = bounded_broadcast(loaded.withColumn("replaced", F.lit(True)))
     snapshot = (parse_stored_customers(t.increments).join(months, KEYS, "left")
                 .select(*DIM_OUT, F.coalesce("replaced", F.lit(False)).alias("replaced")))
     kept, replaced = snapshot.where("not replaced").drop("replaced"), snapshot.where("replaced").drop("replaced")
-    # One pass over staged and stored keys; a key's months are as few as the calendar's.
-    seen = (staged.select("client_code", "cust_id", F.col("period").alias("staged"))
-            .unionByName(snapshot.select("client_code", "cust_id", F.when(F.col("replaced"), F.col("period")).alias("since"),
-                                         (~F.col("replaced")).alias("kept")), allowMissingColumns=True)
-            .groupBy("client_code", "cust_id")
-            .agg(F.collect_set("staged").alias("months"), F.coalesce(F.max("since"), F.lit("")).alias("since"),
-                 F.coalesce(F.bool_or("kept"), F.lit(False)).alias("kept")))
-    new_keys = (seen.where("not kept").select("client_code", "cust_id", F.array_min(F.filter(
-        "months", lambda m: m >= F.col("since"))).alias("first_period")))
-    deltas = (staged.join(new_keys, ["client_code", "cust_id"])
-              .where(F.col("period") == F.col("first_period"))
+    stored = bounded_broadcast(snapshot.groupBy(*CUSTOMER).agg(
+        F.max(F.when(F.col("replaced"), month_number("period"))).alias("since"), F.bool_and("replaced").alias("free")))
+    # Months as numbers, so that keys are grouped by hash and not sorted.
+    new_keys = (staged.select(*CUSTOMER, month_number("period").alias("month")).join(stored, CUSTOMER, "left")
+                .where("coalesce(free, true) and month >= coalesce(since, month)")
+                .groupBy(*CUSTOMER).agg(F.min("month").alias("first_month")))
+    deltas = (staged.join(new_keys, CUSTOMER)
+              .where(month_number("period") == F.col("first_month"))
               .select(*DIM_OUT, F.lit(False).alias("from_increments")))
     # Stored once: the dimension, its marts and reruns of months all start from these rows.
     dimension = kept.withColumn("from_increments", F.lit(True)).unionByName(deltas).checkpoint()

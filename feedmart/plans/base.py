@@ -97,11 +97,14 @@ def previous_period(period_col) -> F.Column:
     return F.date_format(F.add_months(F.to_date(F.concat(period_col, F.lit("-01"))), -1), "yyyy-MM")
 
 
+def month_number(period) -> F.Column:
+    """A running number of the calendar month of a YYYY-MM column."""
+    return F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int")
+
+
 def months_between_periods(later, earlier) -> F.Column:
     """Whole calendar months from ``earlier`` to ``later`` (YYYY-MM columns)."""
-    def index(p):
-        return F.substring(p, 1, 4).cast("int") * 12 + F.substring(p, 6, 2).cast("int")
-    return index(later) - index(earlier)
+    return month_number(later) - month_number(earlier)
 
 
 def default_client_period(t: FeedTables) -> tuple[str, str]:

@@ -6,6 +6,7 @@ import io
 
 from feedmart.operators.delivery import current_content
 from feedmart.operators.feeds import stage, validate
+from feedmart.plans.backfill import plan_backfill
 from feedmart.plans.loads import LoadTargets
 from feedmart.sources.tables import FeedTables
 from feedmart.sources.text_feeds import read_feed_text
@@ -29,6 +30,16 @@ def test_load_stage_is_pushed_down_broadcast_and_jvm_only(spark, sf0001):
     assert "received_at" not in plan.split("(1) Scan parquet")[1].split("(2)")[0]
 
 
+def test_backfill_gates_the_lines_once(spark, sf0001):
+    t = FeedTables.load(spark, sf0001)
+    b = plan_backfill(t)
+    assert b.validated.inputFiles() == [] and b.staged.inputFiles() == []  # neither reads the feed again
+    judged = validate(current_content(t.lines, t.files), t.clients).where("not accepted")
+    columns = ["client_code", "period", "file_id", "line_no", "line", "failed_rule"]
+    rejects = b.validated.where("not accepted").select(*columns)
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, judged.select(*columns).collect()))
+
+
 def test_history_read_prunes_the_loaded_leaf(spark, tmp_path):
     from feedmart.sources.warehouse import Warehouse
     wh = Warehouse(spark, str(tmp_path / "w"))
