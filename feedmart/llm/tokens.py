@@ -12,18 +12,21 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Id appended to every document.
 END_ID = 1
-#: Words kept per process before the cache starts afresh: with their parts about 270 bytes
-#: each, so 80 MB.
-CACHE_WORDS = 300_000
+#: Words and parts of words kept per process: about 180 bytes each, so 80 MB.
+CACHE_WORDS = 450_000
+#: Of those, how many stay when the cache is full. Frequent words come early in it.
+KEPT_WORDS = 150_000
 #: Texts whose unseen words are encoded together.
 GROUP = 200
 #: Letters with ordinary punctuation around them: encoded as separate parts.
+PUNCTUATION = b""".,;:!?"()#$%&*"""
 AFFIXED = re.compile(r"""([.,;:!?"()#$%&*]*)([^\W\d_]+)([.,;:!?"()#$%&*]*)""")
 PROBES = ("One two", "a  b\nc", "It's 'twas", "x, (Y) z!", "42 7a _b", "É é ß", "Don't. “Quote”")
 
@@ -54,8 +57,7 @@ class WordEncoder:
                                                               use_regex=False)
         self.plain_letters = self.by_part and self._encode_all(self.letters, LETTERS) == [
             self._whole(w) for w in LETTERS]
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {b"": b""}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -71,25 +73,34 @@ class WordEncoder:
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.parts) > CACHE_WORDS:
-            self.parts.clear()
-        split = {}
+        known, split, plain, other = self.words, [], set(), set()
         for word in words:
+            core = word.strip(PUNCTUATION) if self.plain_letters else b""
+            if core.isalpha() and core.islower():  # ASCII letters, by far the most words
+                if core not in known:
+                    plain.add(core)
+                if len(core) == len(word):
+                    continue
+                start = word.index(core)
+                around = word[:start], word[start + len(core):]
+                split.append((word, (around[0], core, around[1])))
+                other.update(p for p in around if p not in known)
+                continue
             text = word.decode()
             # A final sigma depends on what follows; a letter whose small form is longer (İ)
             # ends in a combining mark, which joins the punctuation behind it.
             match = AFFIXED.fullmatch(text) if self.by_part and "Σ" not in text and len(text.lower()) == len(text) else None
-            split[word] = [p.lower() for p in match.groups() if p] if match else [text]
-        unseen = [p for p in {p for parts in split.values() for p in parts} if p not in self.parts]
-        plain, other = [], []
-        for part in unseen:
-            simple = self.plain_letters and part.isalpha() and unicodedata.is_normalized("NFC", part)
-            (plain if simple and part == part.lower() else other).append(part)
-        for tokenizer, parts in ((self.letters, plain), (self.tokenizer, other)):
+            parts = [p.lower() for p in match.groups() if p] if match else [text]
+            split.append((word, [p.encode() for p in parts]))
+            for part, key in zip(parts, split[-1][1]):
+                if key not in known:
+                    simple = self.plain_letters and part.isalpha() and unicodedata.is_normalized("NFC", part)
+                    (plain if simple and part == part.lower() else other).add(key)
+        for tokenizer, parts in ((self.letters, list(plain)), (self.tokenizer, list(other))):
             if parts:
-                self.parts.update(zip(parts, self._encode_all(tokenizer, parts)))
-        for word, parts in split.items():
-            self.words[word] = b"".join([self.parts[p] for p in parts])
+                known.update(zip(parts, self._encode_all(tokenizer, b" ".join(parts).decode().split(" "))))
+        for word, parts in split:
+            known[word] = b"".join([known[p] for p in parts])
 
     def _split(self, text: str) -> list[bytes]:
         raw = text.encode()
@@ -109,8 +120,8 @@ class WordEncoder:
             distinct = set().union(*split)
             missing = [w for w in distinct if w not in self.words]
             if len(self.words) + len(missing) > CACHE_WORDS:
-                self.words.clear()
-                missing = list(distinct)
+                self.words = dict(islice(self.words.items(), KEPT_WORDS))
+                missing = [w for w in distinct if w not in self.words]
             if missing:
                 self._learn(missing)
             for words in split:

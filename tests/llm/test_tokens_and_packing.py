@@ -6,9 +6,10 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from feedmart.llm import tokens
 from feedmart.llm.packing import OpenSequences, cut_documents, pack_documents
 from feedmart.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
-from feedmart.llm.tokens import END_ID, default_tokenizer, encoder
+from feedmart.llm.tokens import END_ID, WordEncoder, default_tokenizer, encoder
 
 ODD = [None, "", " \n\t", "One, two; THREE!", "It's 'street' don't", "été ÉTÉ é H̱a", "ΣΑΣ ΟΔΟΣ",
        "a\x1cb c d", "<|endoftext|> <|ENDOFTEXT|>", "42 4-2 _x_", "word " * 9000, "One, two; THREE!"]
@@ -36,6 +37,18 @@ def test_letters_that_change_with_case_encode_like_whole_texts():
         assert ids == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), text
 
 
+def test_a_full_cache_keeps_its_first_words_and_the_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 60)
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 20)
+    monkeypatch.setattr(tokens, "GROUP", 1)
+    rng = random.Random(3)
+    rows = ["of the, and"] + [" ".join("".join(rng.choices("abcdeé", k=4)) + rng.choice(["", ",", ")."]) for _ in range(25)) for _ in range(20)]
+    small = WordEncoder(default_tokenizer())
+    for text, ids in zip(rows, small.encode(rows), strict=True):
+        assert ids + np.array([END_ID], dtype="<u4").tobytes() == expected(text).tobytes(), text
+        assert {b"of", b"the,", b"and"} <= small.words.keys()
+
+
 def test_token_files_give_back_every_document(spark, texts, tmp_path):
     order = list(range(len(ODD)))
     random.Random(1).shuffle(order)
