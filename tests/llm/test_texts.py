@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 
+from feedmart.llm import passages
 from feedmart.llm.language import fit_dictionaries, predict_language
 from feedmart.llm.near_copies import covering_masks, fingerprint_text, group_near_copies, link_fingerprints
 from feedmart.llm.passages import find_passages
@@ -139,6 +140,23 @@ def test_groups_tell_every_pair_of_documents_with_a_passage(texts):
     assert groups == {(1, 30): {1, 2, 4, 6, 8}, (2, 120): {2, 3, 5, 8, 10}, (5, 30): {5, 7}}
 
 
+def test_all_different_texts_of_a_passage_are_linked(texts, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 3)
+    rng = random.Random(15)
+    fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    passage, rows = fresh(90), []
+    for i in range(12):
+        edited = list(passage)
+        for at in (15 + 2 * i, 52 + 2 * i):
+            edited[at] = f"changed{i}"
+        rows.append((i, edited))
+    rows += [(20, rows[4][1]), (21, rows[4][1])]
+    docs = texts([(i, " ".join(fresh(30) + words + fresh(30))) for i, words in rows])
+    found = {(r.doc_id, r.source_id): r for r in find_passages(docs).collect()}
+    assert {(j, i) for j in range(12) for i in range(j)} | {(20, 4), (21, 4)} <= set(found)
+    assert not [r for r in found.values() if (r.first_word, r.n_words, r.source_word, r.source_words) != (30, 90, 30, 90) or r.identity < 0.9]
+
+
 def test_recall_of_edited_passages(texts):
     rng = random.Random(13)
     fresh = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
