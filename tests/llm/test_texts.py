@@ -151,7 +151,8 @@ def test_all_different_texts_of_a_passage_are_linked(texts, monkeypatch):
             edited[at] = f"changed{i}"
         rows.append((i, edited))
     rows += [(20, rows[4][1]), (21, rows[4][1])]
-    docs = texts([(i, " ".join(fresh(30) + words + fresh(30))) for i, words in rows])
+    rows = [(i, " ".join(fresh(30) + words + fresh(30))) for i, words in rows]
+    docs = texts(rows + rows[4:5])  # a repeated row changes nothing
     found = {(r.doc_id, r.source_id): r for r in find_passages(docs).collect()}
     assert {(j, i) for j in range(12) for i in range(j)} | {(20, 4), (21, 4)} <= set(found)
     assert not [r for r in found.values() if (r.first_word, r.n_words, r.source_word, r.source_words) != (30, 90, 30, 90) or r.identity < 0.9]
