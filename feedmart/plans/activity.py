@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.feeds import stage_columns
 from feedmart.operators.sizing import bounded_broadcast
-from feedmart.plans.base import (current_staged, current_validated, kept, months_between_periods,
+from feedmart.plans.base import (current_staged, current_validated, months_between_periods, 
                                  previous_period, tables)
 from feedmart.plans.sql_base import STAGED_CURRENT_WITH, SNAPSHOT_CTE
+from feedmart.session import kept
 
 
 

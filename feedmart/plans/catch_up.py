@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feedmart.operators.delivery import content_of, current_files
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.plans.backfill import plan_backfill, write_backfill
-from feedmart.plans.base import kept, tables
+from feedmart.plans.base import tables
 from feedmart.plans.loads import LoadTargets, load
-from feedmart.session import new_run_dir
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.warehouse import Warehouse
 
 KEYS = ["client_code", "period"]

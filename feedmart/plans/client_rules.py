@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feedmart.operators.feeds import STAGED_COLUMNS, stage_columns
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.plans.backfill import plan_backfill, write_backfill
-from feedmart.plans.base import current_validated, delivered_months, kept, tables
-from feedmart.session import new_run_dir
+from feedmart.plans.base import current_validated, delivered_months, tables
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.warehouse import Warehouse
 
 #: What each rule asks of a staged row, as SQL. NULL counts as broken.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.sizing import bounded_broadcast
-from feedmart.plans.base import current_staged, kept, tables
+from feedmart.plans.base import current_staged, tables
+from feedmart.session import kept
 from feedmart.sources.tables import FeedTables
 
 CUSTOMER = ["client_code", "cust_id"]

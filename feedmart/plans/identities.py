@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import DIMENSION_COLUMNS, FACT_COLUMNS
-from feedmart.plans.base import current_staged, kept, tables
+from feedmart.plans.base import current_staged, tables
 from feedmart.plans.sql_base import SNAPSHOT_CTE, STAGED_CURRENT_WITH
-from feedmart.session import new_run_dir
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.dimension import parse_stored_customers
 from feedmart.sources.tables import FeedTables
 from feedmart.sources.warehouse import Warehouse, write_areas

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedmart.plans.backfill import plan_backfill
 from feedmart.plans.base import tables
-from feedmart.session import shared_root
+from feedmart.session import kept
 from feedmart.operators.sizing import bounded_broadcast
 from feedmart.operators.star import FACT_COLUMNS, activity_mart
 
@@ -59,14 +59,11 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 4, seed: int =
     the client's latest mart. Features are standardised per client (spend on
     a log scale) and one k-means model is fitted over all clients, so a
     segment means the same relative profile for every client."""
-    shared_root(spark)
     mart = _per_key(latest_marts(tables(spark, folder)), ["client_code", "period"])
     prepared = mart.withColumn("log_spend", F.signum("payment_sum") * F.log1p(F.abs("payment_sum")))
     cols = ["orders_cnt", "log_spend", "days_old"]
-    # k-means passes over its input many times: cut the lineage once
-    # (reliable checkpoint in the shared folder) instead of replanning the
-    # backfill on every pass.
-    z = _standardise(prepared.na.fill(0.0, subset=cols), ["client_code"], cols).checkpoint()
+    # k-means passes over its input many times: the backfill runs once, not on every pass.
+    z = kept(_standardise(prepared.na.fill(0.0, subset=cols), ["client_code"], cols))
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features")
     model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features",
                                                predictionCol="segment")]).fit(z)
@@ -111,9 +108,7 @@ def next_month_activity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every labelled backfilled month, then score each client's
     latest loaded month: the probability that each customer orders next
     month."""
-    shared_root(spark)
-    examples = (activity_examples(tables(spark, folder)).na.fill(0.0, subset=MODEL_INPUTS)
-                .checkpoint())
+    examples = kept(activity_examples(tables(spark, folder)).na.fill(0.0, subset=MODEL_INPUTS))
     model = activity_model(examples)
     latest = examples.groupBy("client_code").agg(F.max("period").alias("period"))
     to_score = examples.join(bounded_broadcast(latest), ["client_code", "period"], "left_semi")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.delivery import current_content
 from feedmart.plans.backfill import BACKFILL_WITH, plan_backfill, write_backfill
-from feedmart.plans.base import kept, tables
+from feedmart.plans.base import tables
 from feedmart.plans.loads import LoadTargets, load, seed_clients
-from feedmart.session import new_run_dir
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.snapshots import SnapshotWarehouse
 from feedmart.sources.tables import FeedTables
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedmart.operators.delivery import content_of, current_files
 from feedmart.operators.feeds import stage, validate
 from feedmart.operators.sizing import bounded_broadcast
-from feedmart.plans.base import kept, tables
-from feedmart.session import new_run_dir
+from feedmart.plans.base import tables
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.tables import FeedTables
 from feedmart.sources.warehouse import Warehouse
 
