@@ -7,11 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.feeds import lacks_only_payment, stage
-from feedmart.plans.backfill import BACKFILL_WITH, plan_backfill, write_backfill
+from feedmart.operators.feeds import STAGED_COLUMNS, lacks_only_payment, stage_columns
+from feedmart.plans.backfill import BACKFILL_WITH, first_loads, plan_backfill, write_backfill
 from feedmart.plans.base import current_validated, delivered_months, tables
 from feedmart.plans.sql_base import date_sql, int_sql, stage_cte, trim_sql
-from feedmart.session import new_run_dir
+from feedmart.session import kept, new_run_dir
 from feedmart.sources.warehouse import Warehouse
 
 CUSTOMER = ["client_code", "cust_id"]
@@ -26,10 +26,13 @@ def recover_empty_payments(spark: SparkSession, folder: str, warehouse: str | No
     judged = current_validated(t).withColumn("recovered", lacks_only_payment())
     judged = (judged.withColumn("failed_rule", F.when(~F.col("recovered"), F.col("failed_rule")))
               .withColumn("accepted", F.col("accepted") | F.col("recovered")))
-    staged = stage(judged, t.regions, t.outlets, ("recovered",)).checkpoint()
-    write_backfill(wh, plan_backfill(replace(t, validated=judged, staged=staged)), delivered_months(t))
-    without = plan_backfill(replace(t, validated=judged, staged=staged.where("not recovered"))).dimension
-    known = without.select(*CUSTOMER).distinct().withColumn("known", F.lit(True))
+    judged = kept(stage_columns(judged, t.regions, t.outlets).select(
+        *STAGED_COLUMNS, "accepted", "failed_rule", "recovered", F.when(~F.col("accepted"), F.col("line")).alias("line")))
+    staged = judged.where("accepted")
+    b = plan_backfill(replace(t, validated=judged, staged=staged))
+    write_backfill(wh, b, delivered_months(t))
+    staying, _, new = first_loads(staged.where("not recovered"), b.loaded, t.increments)
+    known = staying.select(*CUSTOMER).unionByName(new.select(*CUSTOMER)).distinct().withColumn("known", F.lit(True))
     return staged.where("recovered").join(known, CUSTOMER, "left").select(
         "client_code", "period", "file_id", "line_no", "cust_id", "region_id", "reg_date", "orders_cnt",
         F.col("known").isNull().alias("new_customer"))
